@@ -38,7 +38,7 @@ def file_slot(path: Column) -> Column:
 def file_date(path: Column) -> Column:
     """The YYYY_MM_DD of a movement file name as a date, or null."""
     text = F.regexp_extract(path, r"(\d{4})_(\d{2})_(\d{2})_\d{4}\.csv$", 0)
-    return F.try_to_date(F.substring(text, 1, 10), F.lit("yyyy_MM_dd"))
+    return F.try_to_date(F.substring(text, 1, 10), "yyyy_MM_dd")
 
 
 def population_country(file_name: Column) -> Column:

@@ -54,9 +54,14 @@ def clip_to_city_bbox(population: DataFrame, shapes_cat: DataFrame) -> DataFrame
 
 
 def assign_districts(clipped: DataFrame, shapes_cat: DataFrame,
-                     cell_deg: float = DEFAULT_CELL_DEG) -> DataFrame:
-    """Clipped points plus ``matches``, the polygons of their city that contain them."""
-    index = polygon_index(shapes_cat, ["city"], cell_deg, carry=["start_polygon_name"])
+                     cell_deg: float = DEFAULT_CELL_DEG, index: DataFrame | None = None) -> DataFrame:
+    """Clipped points plus ``matches``, the polygons of their city that contain them.
+
+    ``index`` is the city-keyed grid index of ``shapes_cat`` built with the
+    same ``cell_deg``; it is built here when not given.
+    """
+    if index is None:
+        index = polygon_index(shapes_cat, ["city"], cell_deg, carry=["start_polygon_name"])
     return with_matches(clipped, index, "longitude", "latitude", ["city"], cell_deg,
                         carry=["start_polygon_name"])
 

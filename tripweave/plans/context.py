@@ -1,7 +1,11 @@
 """Shared inputs of the jobs, built lazily from one folder of raw tables.
 
-Each property is a DataFrame (a logical plan, nothing is computed here),
-so a job that needs only the district feed never reads the population grid.
+Each property is a DataFrame built on first use, so a job that needs only
+the district feed never reads the population grid. Small tables shared by
+many later plans (catalogued polygons and their grid index, district
+populations, expansion factors) are computed once and checkpointed; the
+large inputs (population points, feeds) stay plain plans that Catalyst
+prunes and pushes filters into.
 """
 
 from __future__ import annotations
@@ -11,7 +15,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tripweave.operators import expansion, population as pop
-from tripweave.operators.spatial import DEFAULT_CELL_DEG
+from tripweave.operators.spatial import DEFAULT_CELL_DEG, polygon_index
+from tripweave.session import materialize
 from tripweave.sources import feeds, tables
 from tripweave.sources.population import normalise_population
 from tripweave.sources.shapes import catalogued_shapes
@@ -41,7 +46,12 @@ class MobilityData:
 
     @cached_property
     def shapes_cat(self) -> DataFrame:
-        return catalogued_shapes(self.shapes, self.catalog)
+        return materialize(catalogued_shapes(self.shapes, self.catalog))
+
+    @cached_property
+    def city_index(self) -> DataFrame:
+        return materialize(polygon_index(self.shapes_cat, ["city"], self.cell_deg,
+                                         carry=["start_polygon_name"]))
 
     @cached_property
     def population(self) -> DataFrame:
@@ -67,7 +77,7 @@ class MobilityData:
 
     @cached_property
     def assigned(self) -> DataFrame:
-        return pop.assign_districts(self.clipped, self.shapes_cat, self.cell_deg)
+        return pop.assign_districts(self.clipped, self.shapes_cat, self.cell_deg, self.city_index)
 
     @cached_property
     def matched(self) -> DataFrame:
@@ -75,18 +85,36 @@ class MobilityData:
 
     @cached_property
     def zonal_detail(self) -> DataFrame:
-        return pop.zonal_detail(self.matched, self.shapes_cat)
+        return materialize(pop.zonal_detail(self.matched, self.shapes_cat))
 
     @cached_property
     def zonal(self) -> DataFrame:
-        return pop.zonal_population(self.matched, self.shapes_cat)
+        return self.zonal_detail.select(*pop.DISTRICT, "layer", "population")
 
     @cached_property
     def mobile(self) -> DataFrame:
-        return pop.district_population(pop.population_layers_wide(self.zonal))
+        return materialize(pop.district_population(pop.population_layers_wide(self.zonal)))
+
+    def f1(self, slot: str = MAIN_SLOT) -> DataFrame:
+        return self._factor("f1", slot)
+
+    def f2(self, slot: str = MAIN_SLOT) -> DataFrame:
+        return self._factor("f2", slot)
+
+    def _factor(self, which: str, slot: str) -> DataFrame:
+        key = (which, slot)
+        cache = self.__dict__.setdefault("_factors", {})
+        if key not in cache:
+            if which == "f1":
+                df = expansion.population_factor(self.mobile, self.admin(slot))
+            else:
+                df = expansion.coverage_factor(expansion.intra_district_totals(self.admin(slot), self.tiles(slot)))
+            cache[key] = materialize(df)
+        return cache[key]
 
     def flows(self, slot: str = MAIN_SLOT) -> DataFrame:
-        return expansion.flows_from_feeds(self.admin(slot), self.tiles(slot), self.mobile)
+        short = expansion.short_trips(expansion.short_trip_summary(self.tiles(slot)), self.f2(slot), self.f1(slot))
+        return expansion.unfiltered_flows(expansion.inter_district_trips(self.admin(slot), self.f1(slot)), short)
 
     def trips(self, slot: str = MAIN_SLOT) -> DataFrame:
         return expansion.expanded_trips(self.flows(slot))

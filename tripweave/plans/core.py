@@ -121,14 +121,12 @@ def intra_district_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def coverage_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coverage factor f2 per district and 08:00 snapshot."""
-    data = MobilityData(spark, tables_dir)
-    return expansion.coverage_factor(expansion.intra_district_totals(data.admin(), data.tiles()))
+    return MobilityData(spark, tables_dir).f2()
 
 
 def population_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Population factor f1 per district and 08:00 snapshot."""
-    data = MobilityData(spark, tables_dir)
-    return expansion.population_factor(data.mobile, data.admin())
+    return MobilityData(spark, tables_dir).f1()
 
 
 def cross_tile_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,17 +145,14 @@ def short_trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def short_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Doubly expanded short trips per district and 08:00 snapshot."""
     data = MobilityData(spark, tables_dir)
-    f1 = expansion.population_factor(data.mobile, data.admin())
-    f2 = expansion.coverage_factor(expansion.intra_district_totals(data.admin(), data.tiles()))
-    short = expansion.short_trips(expansion.short_trip_summary(data.tiles()), f2, f1)
+    short = expansion.short_trips(expansion.short_trip_summary(data.tiles()), data.f2(), data.f1())
     return short.select(*expansion.K, "trips", "length_km")
 
 
 def inter_district_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expanded trips between districts, one per district-feed row."""
     data = MobilityData(spark, tables_dir)
-    f1 = expansion.population_factor(data.mobile, data.admin())
-    rows = expansion.inter_district_trips(data.admin(), f1)
+    rows = expansion.inter_district_trips(data.admin(), data.f1())
     return rows.select("city", "snapshot", "geometry", "start_polygon_name", "end_polygon_name",
                        "length_km", "n_crisis", "population_factor", "trips")
 

@@ -73,3 +73,19 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 def _strip_scheme(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    The checkpoint lives in the shared checkpoint folder, so a lost executor
+    does not force the upstream plan to run again. Used for the small
+    tables that many later plans share (polygons, populations, factors).
+    """
+    from pyspark.sql import functions as F
+
+    checkpoint_root(df.sparkSession)
+    saved = df.checkpoint(eager=True)
+    # Fresh column identities, so the saved table can be joined with plans
+    # built from the same inputs.
+    return saved.select(*[F.col(c).alias(c) for c in saved.columns])
