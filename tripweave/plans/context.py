@@ -10,6 +10,7 @@ prunes and pushes filters into.
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +26,33 @@ MAIN_SLOT = "0800"
 SLOTS = ("0000", "0800", "1600")
 
 
+_SHARED: dict[tuple, "MobilityData"] = {}
+
+
+def _stamp(root: str) -> tuple:
+    stamps = []
+    for name in sorted(tables.schemas.RAW_TABLES):
+        path = tables.table_path(root, name)
+        stamps.append(os.stat(path).st_mtime_ns if os.path.exists(path) else None)
+    return tuple(stamps)
+
+
 class MobilityData:
     """Lazily built DataFrames over the raw tables in ``root``."""
 
+    @classmethod
+    def shared(cls, spark: SparkSession, root: str, cell_deg: float = DEFAULT_CELL_DEG) -> "MobilityData":
+        """One context per session, folder and version of the table files.
+
+        Jobs run in the same session over the same unchanged tables reuse
+        the checkpointed polygons, populations and factors; a changed file
+        (new modification time) gives a fresh context.
+        """
+        key = (spark.sparkContext.applicationId, os.path.abspath(root), cell_deg, _stamp(root))
+        if key not in _SHARED:
+            _SHARED[key] = cls(spark, root, cell_deg)
+        return _SHARED[key]
+
     def __init__(self, spark: SparkSession, root: str, cell_deg: float = DEFAULT_CELL_DEG):
         self.spark = spark
         self.root = root

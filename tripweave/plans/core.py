@@ -24,7 +24,7 @@ from tripweave.sources.sinks import read_partitioned, write_partitioned
 
 
 def _ingest(spark: SparkSession, tables_dir: str, feed: str, table: str) -> DataFrame:
-    data = MobilityData(spark, tables_dir)
+    data = MobilityData.shared(spark, tables_dir)
     raw = data.raw(table)
     out = run_folder(spark, f"ingest_{feed}")
     clean_path, bad_path = os.path.join(out, "clean"), os.path.join(out, "quarantine")
@@ -46,7 +46,7 @@ def ingest_tile_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_population_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Long population table ``country, layer, longitude, latitude, value``, written by country and layer."""
-    data = MobilityData(spark, tables_dir)
+    data = MobilityData.shared(spark, tables_dir)
     raw = data.raw("population_points")
     out = run_folder(spark, "ingest_population")
     path = os.path.join(out, "points")
@@ -63,95 +63,95 @@ def ingest_population_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_district_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalogued polygons with ring count, validity and bounding box."""
-    data = MobilityData(spark, tables_dir)
+    data = MobilityData.shared(spark, tables_dir)
     return validate_shapes(data.shapes, data.catalog)
 
 
 def city_bbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bounding box of each catalogued city."""
-    return pop.city_bbox(MobilityData(spark, tables_dir).shapes_cat)
+    return pop.city_bbox(MobilityData.shared(spark, tables_dir).shapes_cat)
 
 
 def clip_to_city_bbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Population points strictly inside the box of a city of their country."""
-    return MobilityData(spark, tables_dir).clipped
+    return MobilityData.shared(spark, tables_dir).clipped
 
 
 def points_in_districts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each clipped point with every polygon of its city containing it."""
-    return MobilityData(spark, tables_dir).matched
+    return MobilityData.shared(spark, tables_dir).matched
 
 
 def zonal_population(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Population per district and layer."""
-    return MobilityData(spark, tables_dir).zonal
+    return MobilityData.shared(spark, tables_dir).zonal
 
 
 def population_layers_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three population layers per district as columns."""
-    return pop.population_layers_wide(MobilityData(spark, tables_dir).zonal)
+    return pop.population_layers_wide(MobilityData.shared(spark, tables_dir).zonal)
 
 
 def district_population(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mobile population of each district of each catalogued city."""
-    return MobilityData(spark, tables_dir).mobile
+    return MobilityData.shared(spark, tables_dir).mobile
 
 
 def districts_without_population(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Districts that lose their trips because their population is missing or negative."""
-    data = MobilityData(spark, tables_dir)
+    data = MobilityData.shared(spark, tables_dir)
     return pop.districts_without_population(data.zonal_detail, data.mobile)
 
 
 def unassigned_population_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Points inside a city box that fall in no district, per city and layer."""
-    return pop.unassigned_population_points(MobilityData(spark, tables_dir).assigned)
+    return pop.unassigned_population_points(MobilityData.shared(spark, tables_dir).assigned)
 
 
 def origin_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observed trips leaving each origin per city and 08:00 snapshot."""
-    return expansion.origin_totals(MobilityData(spark, tables_dir).admin())
+    return expansion.origin_totals(MobilityData.shared(spark, tables_dir).admin())
 
 
 def intra_district_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stays within each district in both feeds, side by side."""
-    data = MobilityData(spark, tables_dir)
+    data = MobilityData.shared(spark, tables_dir)
     return expansion.intra_district_totals(data.admin(), data.tiles())
 
 
 def coverage_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coverage factor f2 per district and 08:00 snapshot."""
-    return MobilityData(spark, tables_dir).f2()
+    return MobilityData.shared(spark, tables_dir).f2()
 
 
 def population_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Population factor f1 per district and 08:00 snapshot."""
-    return MobilityData(spark, tables_dir).f1()
+    return MobilityData.shared(spark, tables_dir).f1()
 
 
 def cross_tile_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tile rows (all slots) that stay in a district but change tile."""
-    rows = expansion.cross_tile_moves(MobilityData(spark, tables_dir).tiles(None))
+    rows = expansion.cross_tile_moves(MobilityData.shared(spark, tables_dir).tiles(None))
     return rows.select("city", "slot", "snapshot", "start_polygon_name", "start_quadkey",
                        "end_quadkey", "length_km", "n_crisis")
 
 
 def short_trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observed short trips and their mean length before expansion."""
-    summary = expansion.short_trip_summary(MobilityData(spark, tables_dir).tiles())
+    summary = expansion.short_trip_summary(MobilityData.shared(spark, tables_dir).tiles())
     return summary.select(*expansion.K, "short_observed", "length_km")
 
 
 def short_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Doubly expanded short trips per district and 08:00 snapshot."""
-    data = MobilityData(spark, tables_dir)
+    data = MobilityData.shared(spark, tables_dir)
     short = expansion.short_trips(expansion.short_trip_summary(data.tiles()), data.f2(), data.f1())
     return short.select(*expansion.K, "trips", "length_km")
 
 
 def inter_district_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expanded trips between districts, one per district-feed row."""
-    data = MobilityData(spark, tables_dir)
+    data = MobilityData.shared(spark, tables_dir)
     rows = expansion.inter_district_trips(data.admin(), data.f1())
     return rows.select("city", "snapshot", "geometry", "start_polygon_name", "end_polygon_name",
                        "length_km", "n_crisis", "population_factor", "trips")
@@ -159,7 +159,7 @@ def inter_district_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unfiltered_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All expanded flows before the positive-trips filter."""
-    return MobilityData(spark, tables_dir).flows().select(
+    return MobilityData.shared(spark, tables_dir).flows().select(
         "city", "date", "geometry", "start_polygon_name", "end_polygon_name",
         "population_factor", "trips", "length_km",
     )
@@ -168,20 +168,20 @@ def unfiltered_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def expanded_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Output 1 for the 08:00 snapshots, written partitioned by city and date."""
     path = os.path.join(run_folder(spark, "expanded_trips"), "trips")
-    write_partitioned(MobilityData(spark, tables_dir).trips(), path, ["city", "date"])
+    write_partitioned(MobilityData.shared(spark, tables_dir).trips(), path, ["city", "date"])
     return read_partitioned(spark, path, schemas.TRIPS)
 
 
 def mean_trip_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Output 2 for the 08:00 snapshots, written partitioned by city and date."""
     path = os.path.join(run_folder(spark, "mean_trip_distance"), "distances")
-    write_partitioned(MobilityData(spark, tables_dir).distances(), path, ["city", "date"])
+    write_partitioned(MobilityData.shared(spark, tables_dir).distances(), path, ["city", "date"])
     return read_partitioned(spark, path, schemas.DISTANCES)
 
 
 def expanded_trips_all_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Output 1 for each daily slot; factors never mix slots."""
-    data = MobilityData(spark, tables_dir)
+    data = MobilityData.shared(spark, tables_dir)
     admin, tiles = data.admin(None), data.tiles(None)
     # The slot joins the snapshot in every key, so one plan serves all slots.
     keyed_admin = admin.withColumn("city", F.concat_ws("\u0000", "city", "slot"))

@@ -20,7 +20,7 @@ from tripweave.sources.sinks import write_partitioned
 
 
 def _trips(spark: SparkSession, tables_dir: str) -> tuple[MobilityData, DataFrame]:
-    data = MobilityData(spark, tables_dir)
+    data = MobilityData.shared(spark, tables_dir)
     return data, data.trips()
 
 
@@ -71,7 +71,7 @@ def weekday_weekend_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def district_distance_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Districts ranked by mean distance within each city and date."""
-    return analytics.district_distance_ranking(MobilityData(spark, tables_dir).distances())
+    return analytics.district_distance_ranking(MobilityData.shared(spark, tables_dir).distances())
 
 
 def trip_change_vs_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,13 +87,13 @@ def common_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distance_map_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Polygons with their mean distance on the first date of the span."""
-    data = MobilityData(spark, tables_dir)
+    data = MobilityData.shared(spark, tables_dir)
     return analytics.distance_map_layer(data.distances(), data.shapes_cat)
 
 
 def distance_to_center(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean distance against centroid-to-centre distance per district and date."""
-    data = MobilityData(spark, tables_dir)
+    data = MobilityData.shared(spark, tables_dir)
     return analytics.distance_to_center(data.distances(), data.shapes_cat, data.raw("city_centres"))
 
 
@@ -104,12 +104,12 @@ def approx_trip_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
 
 def approx_distinct_origin_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct origin tiles per city and date (all slots)."""
-    return analytics.approx_distinct_origin_tiles(MobilityData(spark, tables_dir).tiles(None))
+    return analytics.approx_distinct_origin_tiles(MobilityData.shared(spark, tables_dir).tiles(None))
 
 
 def tile_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expanded trips and mean length per origin tile and date."""
-    data = MobilityData(spark, tables_dir)
+    data = MobilityData.shared(spark, tables_dir)
     return analytics.tile_indicators(data.tiles(), data.f1(), data.f2())
 
 
@@ -127,59 +127,59 @@ def od_flow_balancing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every delivered movement file with its keys and row count."""
-    data = MobilityData(spark, tables_dir)
+    data = MobilityData.shared(spark, tables_dir)
     return quality.feed_file_inventory(data.raw("admin_moves"), data.raw("tile_moves"), data.catalog)
 
 
 def duplicate_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files holding exactly repeated rows."""
-    data = MobilityData(spark, tables_dir)
+    data = MobilityData.shared(spark, tables_dir)
     return quality.duplicate_feed_rows(data.raw("admin_moves"), data.raw("tile_moves"))
 
 
 def name_mismatch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed names matching no district of their city."""
-    data = MobilityData(spark, tables_dir)
+    data = MobilityData.shared(spark, tables_dir)
     return quality.name_mismatch_report(data.admin(None), data.tiles(None), data.shapes)
 
 
 def snapshot_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """City x date x slot grid of delivered snapshots."""
-    data = MobilityData(spark, tables_dir)
+    data = MobilityData.shared(spark, tables_dir)
     return quality.snapshot_completeness(data.admin(None), data.tiles(None), data.catalog)
 
 
 def late_row_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows arriving more than 24 hours after their snapshot."""
-    data = MobilityData(spark, tables_dir)
+    data = MobilityData.shared(spark, tables_dir)
     return quality.late_row_report(data.admin(None), data.tiles(None))
 
 
 def feed_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observed totals of both feeds per city and snapshot."""
-    data = MobilityData(spark, tables_dir)
+    data = MobilityData.shared(spark, tables_dir)
     return quality.feed_reconciliation(data.admin(None), data.tiles(None))
 
 
 def snapshot_pairing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """08:00 snapshots present in both feeds or only one."""
-    data = MobilityData(spark, tables_dir)
+    data = MobilityData.shared(spark, tables_dir)
     return quality.snapshot_pairing(data.admin(), data.tiles())
 
 
 def ping_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily ping counts, missing fixes, repeats and poor fixes."""
-    return quality.ping_quality_report(MobilityData(spark, tables_dir).raw("pings"))
+    return quality.ping_quality_report(MobilityData.shared(spark, tables_dir).raw("pings"))
 
 
 def ping_quadkeys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every located ping with its zoom-14 tile."""
-    return pings.ping_quadkeys(MobilityData(spark, tables_dir).raw("pings"))
+    return pings.ping_quadkeys(MobilityData.shared(spark, tables_dir).raw("pings"))
 
 
 def dominant_tile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dominant tile per person and 8-hour window."""
-    return pings.dominant_tile(pings.ping_quadkeys(MobilityData(spark, tables_dir).raw("pings")))
+    return pings.dominant_tile(pings.ping_quadkeys(MobilityData.shared(spark, tables_dir).raw("pings")))
 
 
 def _transitions(data: MobilityData) -> DataFrame:
@@ -188,29 +188,29 @@ def _transitions(data: MobilityData) -> DataFrame:
 
 def tile_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Moves between dominant tiles of adjacent windows."""
-    return _transitions(MobilityData(spark, tables_dir))
+    return _transitions(MobilityData.shared(spark, tables_dir))
 
 
 def tile_pair_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Centre distance of every tile pair of the tile feed."""
-    return pings.tile_pair_distances(MobilityData(spark, tables_dir).raw("tile_moves"))
+    return pings.tile_pair_distances(MobilityData.shared(spark, tables_dir).raw("tile_moves"))
 
 
 def tile_movement_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tile movement feed built from pings."""
-    data = MobilityData(spark, tables_dir)
+    data = MobilityData.shared(spark, tables_dir)
     return pings.tile_movement_feed(_transitions(data), data.shapes_cat)
 
 
 def district_movement_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """District movement feed built from pings."""
-    data = MobilityData(spark, tables_dir)
+    data = MobilityData.shared(spark, tables_dir)
     return pings.district_movement_feed(_transitions(data), data.shapes_cat).drop("geometry")
 
 
 def approx_people_per_tile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct people per tile and day."""
-    return pings.approx_people_per_tile(MobilityData(spark, tables_dir).raw("pings"))
+    return pings.approx_people_per_tile(MobilityData.shared(spark, tables_dir).raw("pings"))
 
 
 def feeds_in_raw_layout(feed: DataFrame, catalog: DataFrame, kind: str) -> DataFrame:
@@ -240,7 +240,7 @@ def feeds_in_raw_layout(feed: DataFrame, catalog: DataFrame, kind: str) -> DataF
 
 def pings_to_movement_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both feeds from raw pings, written per city and snapshot in the raw feed layout."""
-    data = MobilityData(spark, tables_dir)
+    data = MobilityData.shared(spark, tables_dir)
     transitions = materialize(_transitions(data))
     out = run_folder(spark, "pings_to_movement_feeds")
     tile_feed = pings.tile_movement_feed(transitions, data.shapes_cat)

@@ -161,18 +161,18 @@ def loaded_at_cuts(data: MobilityData, n: int = 4) -> list[datetime]:
 
 def mobility_batch_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole batch run into a fresh run folder; per-(city, date) summary."""
-    return run_batch(MobilityData(spark, tables_dir), run_folder(spark, "mobility_batch_run"))
+    return run_batch(MobilityData.shared(spark, tables_dir), run_folder(spark, "mobility_batch_run"))
 
 
 def mobility_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Four refresh steps over the span of ``loaded_at``; summary of the final tables."""
-    data = MobilityData(spark, tables_dir)
+    data = MobilityData.shared(spark, tables_dir)
     return refresh(data, run_folder(spark, "mobility_incremental_refresh"), loaded_at_cuts(data))
 
 
 def merge_trip_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored trips from rows loaded by the middle of the span, merged with trips over all rows."""
-    data = MobilityData(spark, tables_dir)
+    data = MobilityData.shared(spark, tables_dir)
     cut = loaded_at_cuts(data, 2)[0]
     path = os.path.join(run_folder(spark, "merge_trip_partitions"), "trips")
     early_admin = feeds.clean_feed(data.raw("admin_moves").where(F.col("loaded_at") <= F.lit(cut)), data.catalog, "adm")
@@ -185,7 +185,7 @@ def merge_trip_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_dashboard_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trip and distance views with the dashboard's English column names, written by city and date."""
-    data = MobilityData(spark, tables_dir)
+    data = MobilityData.shared(spark, tables_dir)
     out = run_folder(spark, "publish_dashboard_tables")
     flows = materialize(data.flows())
     trip_view = expansion.expanded_trips(flows).select(
