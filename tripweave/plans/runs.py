@@ -15,8 +15,9 @@
 from __future__ import annotations
 
 import os
-from datetime import datetime
+from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -91,9 +92,12 @@ def run_batch(data: MobilityData, out_dir: str, slot: str = MAIN_SLOT,
 def committed_cuts(spark: SparkSession, out_dir: str) -> list[datetime]:
     """Cuts already committed in ``out_dir``, oldest first."""
     path = _paths(out_dir)["_progress"]
-    if not os.path.exists(path):
+    try:
+        # One row per committed step: a handful of rows, never the data.
+        rows = spark.read.schema(PROGRESS_SCHEMA).parquet(path).orderBy("cut").collect()
+    except AnalysisException:
+        # No step committed yet: the table does not exist (on any file system).
         return []
-    rows = spark.read.schema(PROGRESS_SCHEMA).parquet(path).orderBy("cut").collect()
     return [r["cut"] for r in rows]
 
 
@@ -126,7 +130,7 @@ def refresh_step(data: MobilityData, out_dir: str, previous: datetime | None, cu
 
 def commit_cut(spark: SparkSession, out_dir: str, step: int, cut: datetime) -> None:
     """Record ``cut`` as done; later runs resume after it."""
-    row = spark.createDataFrame([(step, cut, datetime.utcnow())], PROGRESS_SCHEMA)
+    row = spark.createDataFrame([(step, cut, datetime.now(timezone.utc).replace(tzinfo=None))], PROGRESS_SCHEMA)
     row.coalesce(1).write.mode("append").parquet(_paths(out_dir)["_progress"])
 
 
