@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripweave import schemas
 
@@ -33,21 +34,23 @@ def read_city_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_feed_csv(spark: SparkSession, root: str, feed: str) -> DataFrame:
+def read_feed_csv(spark: SparkSession, root: str, feed: str, slot: str | None = None) -> DataFrame:
     """Delivered movement files under ``root/<abrev>/<feed>/*.csv`` as a raw feed table.
 
-    ``feed`` is 'adm' or 'tiles'. ``file_path`` is the path relative to
-    ``root`` and ``loaded_at`` the file's modification time, so the result
+    ``feed`` is 'adm' or 'tiles'. With ``slot`` ('0000', '0800' or '1600')
+    only the files of that daily snapshot are listed, by a glob on the file
+    name, so the others are never opened. ``file_path`` is the path relative
+    to ``root`` and ``loaded_at`` the file's modification time, so the result
     has the raw table's columns and feeds the same cleaning step.
     """
     schema = schemas.ADMIN_MOVES if feed == "adm" else schemas.TILE_MOVES
     csv_schema = [f for f in schema.fields if f.name not in ("file_path", "loaded_at")]
-    from pyspark.sql import types as T
     if feed == "adm":
         csv_schema = [T.StructField("GEOMETRY", T.StringType())] + [f for f in csv_schema if f.name != "geometry"]
+    name_glob = "*.csv" if slot is None else f"*_{slot}.csv"
     df = (
         spark.read.schema(T.StructType(csv_schema)).option("header", True).option("enforceSchema", False)
-        .option("nullValue", "").csv(os.path.join(root, "*", feed, "*.csv"))
+        .option("nullValue", "").option("escape", '"').csv(os.path.join(root, "*", feed, name_glob))
     )
     if feed == "adm":
         df = df.withColumnRenamed("GEOMETRY", "geometry")
@@ -59,3 +62,19 @@ def read_feed_csv(spark: SparkSession, root: str, feed: str) -> DataFrame:
         .otherwise(full).alias("file_path"),
         F.col("_metadata.file_modification_time").alias("loaded_at"),
     ).select(*[c.name for c in schema.fields])
+
+
+def read_population_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Population files ``root/<country>_{pop,5,60}.csv`` as the raw ``population_points`` table.
+
+    Columns are taken by position (longitude, latitude, first value, second
+    value) since the value columns carry different names per file; a file
+    with one value column gives a null second value. ``file_name`` is the
+    file's own name, from which country and layer are later derived.
+    """
+    value_schema = T.StructType([f for f in schemas.POPULATION_POINTS.fields if f.name != "file_name"])
+    df = (
+        spark.read.schema(value_schema).option("header", True).option("nullValue", "")
+        .option("escape", '"').option("mode", "PERMISSIVE").csv(os.path.join(root, "*.csv"))
+    )
+    return df.select(F.col("_metadata.file_name").alias("file_name"), *value_schema.fieldNames())
