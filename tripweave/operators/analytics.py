@@ -253,3 +253,24 @@ def tile_indicators(tiles: DataFrame, f1: DataFrame, f2: DataFrame) -> DataFrame
     return per_tile.where(F.col("trips").isNotNull() & (F.col("trips") != 0)).select(
         "city", "date", "start_quadkey", "trips", avg.alias("avg_km")
     )
+
+
+def slot_trip_profile(trips_all_slots: DataFrame) -> DataFrame:
+    """Trips per city, date and daily slot, with each slot's share of the city-date.
+
+    ``mean_km`` is the trip-weighted mean length over rows with a known
+    length. The share window holds one city-date's slots (three rows) after
+    the aggregation, never its trip rows.
+    """
+    known = F.col("length_km").isNotNull()
+    per_slot = trips_all_slots.groupBy("city", "date", "slot").agg(
+        F.count(F.lit(1)).alias("trip_rows"),
+        F.sum("trips").alias("trips"),
+        F.try_divide(F.sum(F.when(known, F.col("length_km") * F.col("trips"))),
+                     F.sum(F.when(known, F.col("trips")))).alias("mean_km"),
+    )
+    day = Window.partitionBy("city", "date")
+    return per_slot.select(
+        "city", "date", "slot", "trip_rows", "trips", "mean_km",
+        F.try_divide(F.col("trips"), F.sum("trips").over(day)).alias("day_share"),
+    )

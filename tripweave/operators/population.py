@@ -151,3 +151,31 @@ def mobile_population(population: DataFrame, shapes_cat: DataFrame,
     clipped = clip_to_city_bbox(population, shapes_cat)
     matched = points_in_districts(assign_districts(clipped, shapes_cat, cell_deg))
     return district_population(population_layers_wide(zonal_population(matched, shapes_cat)))
+
+
+def population_coverage(assigned: DataFrame, mobile: DataFrame) -> DataFrame:
+    """Per city: how much of its population and how many of its districts the trips can use.
+
+    ``box_population`` sums the total layer over the points inside the city's
+    box and ``population_in_districts`` over those of them that fall in at
+    least one district (a point on a shared edge counts once); missing
+    values are left out of both sums. ``usable_districts`` have a mobile
+    population that is neither missing nor negative, the ones whose trips
+    survive expansion.
+    """
+    inside = F.size("matches") > 0
+    points = assigned.where(F.col("layer") == "total").groupBy("city").agg(
+        F.sum("value").alias("_box"), F.sum(F.when(inside, F.col("value"))).alias("_in")
+    )
+    districts = mobile.groupBy("city").agg(
+        F.count(F.lit(1)).alias("districts"),
+        F.count_if(F.col("mobile_population") >= 0).alias("usable_districts"),
+    )
+    box = F.coalesce(F.col("_box"), F.lit(0.0))
+    within = F.coalesce(F.col("_in"), F.lit(0.0))
+    return districts.join(points, "city", "left").select(
+        "city", "districts", "usable_districts",
+        F.try_divide(F.col("usable_districts"), F.col("districts")).alias("usable_share"),
+        box.alias("box_population"), within.alias("population_in_districts"),
+        F.when(box != 0, within / box).alias("coverage_share"),
+    )

@@ -369,6 +369,44 @@ TILE_TRANSITIONS = PINGS_WITH_TILES + """
 SELECT a.person_id, b.window_start AS snapshot, a.quadkey AS start_quadkey, b.quadkey AS end_quadkey
 FROM dominant a JOIN dominant b ON a.person_id = b.person_id AND b.window_start = a.window_start + INTERVAL 8 HOUR"""
 
+
+
+def _base_for_slot(slot: str) -> str:
+    """BASE with both feeds restricted to another daily slot."""
+    return BASE.replace("slot = '0800'", f"slot = '{slot}'")
+
+
+_SLOTS = ("0000", "0800", "1600")
+
+EXPANDED_TRIPS_ALL_SLOTS = "\nUNION ALL\n".join(
+    f"SELECT '{slot}' AS slot, * FROM ({_base_for_slot(slot)} SELECT * FROM trips)" for slot in _SLOTS
+)
+
+SLOT_TRIP_PROFILE = "WITH per_slot AS (\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{slot}' AS slot, * FROM ({_base_for_slot(slot)}
+  SELECT city, date, count(*) AS trip_rows, sum(trips) AS trips,
+    sum(CASE WHEN length_km IS NOT NULL THEN length_km * trips END)
+      / sum(CASE WHEN length_km IS NOT NULL THEN trips END) AS mean_km
+  FROM trips GROUP BY ALL)""" for slot in _SLOTS
+) + """)
+SELECT city, date, slot, trip_rows, trips, mean_km, trips / sum(trips) OVER (PARTITION BY city, date) AS day_share
+FROM per_slot"""
+
+POPULATION_COVERAGE = BASE + """,
+box AS (
+  SELECT c.city, sum(c.value) AS box_population,
+    sum(CASE WHEN c.pid IN (SELECT pid FROM matched) THEN c.value END) AS population_in_districts
+  FROM clipped c WHERE c.layer = 'total' GROUP BY ALL),
+dist AS (
+  SELECT city, count(*) AS districts, count(*) FILTER (WHERE mobile_population >= 0) AS usable_districts
+  FROM mobile GROUP BY ALL)
+SELECT d.city, d.districts, d.usable_districts, d.usable_districts / d.districts AS usable_share,
+  coalesce(b.box_population, 0.0) AS box_population,
+  coalesce(b.population_in_districts, 0.0) AS population_in_districts,
+  CASE WHEN coalesce(b.box_population, 0.0) = 0 THEN NULL
+       ELSE coalesce(b.population_in_districts, 0.0) / b.box_population END AS coverage_share
+FROM dist d LEFT JOIN box b ON d.city = b.city"""
+
 ALL = {
     "ingest_admin_moves": INGEST_ADMIN_MOVES,
     "ingest_tile_moves": INGEST_TILE_MOVES,
@@ -420,4 +458,7 @@ ALL = {
     "ping_quadkeys": PING_QUADKEYS,
     "dominant_tile": DOMINANT_TILE,
     "tile_transitions": TILE_TRANSITIONS,
+    "expanded_trips_all_slots": EXPANDED_TRIPS_ALL_SLOTS,
+    "slot_trip_profile": SLOT_TRIP_PROFILE,
+    "population_coverage": POPULATION_COVERAGE,
 }

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from tripweave.functions.timeparse import utc_text
 from tripweave.operators import analytics, balancing, expansion, graph, pings, quality
+from tripweave.operators import population as pop
+from tripweave.plans import core
 from tripweave.plans.context import MobilityData
 from tripweave.session import materialize, run_folder
 from tripweave.sources.sinks import write_partitioned
@@ -97,6 +99,17 @@ def distance_to_center(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.distance_to_center(data.distances(), data.shapes_cat, data.raw("city_centres"))
 
 
+def slot_trip_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips of the night, morning and afternoon snapshots side by side per city and date."""
+    return analytics.slot_trip_profile(core.expanded_trips_all_slots(spark, tables_dir))
+
+
+def population_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each city's population and districts that the trips represent."""
+    data = MobilityData.shared(spark, tables_dir)
+    return pop.population_coverage(data.assigned, data.mobile)
+
+
 def approx_trip_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trip-weighted quartiles of trip length per city and date."""
     return analytics.trip_length_quantiles(_trips(spark, tables_dir)[1])
