@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripweave.functions.geo import haversine_km, ring_area_moments
+from tripweave.session import materialize
 from tripweave.sources.sinks import small_side
 
 START, END = "start_polygon_name", "end_polygon_name"
@@ -206,23 +207,72 @@ def distance_to_center(distances: DataFrame, shapes_cat: DataFrame, centres: Dat
     return joined.select("city", "date", START, "avg_dist", "center_km", ratio.alias("ratio"))
 
 
-def trip_length_quantiles(trips: DataFrame, probs: tuple[float, ...] = (0.25, 0.5, 0.75)) -> DataFrame:
+def trip_length_quantiles(trips: DataFrame, probs: tuple[float, ...] = (0.25, 0.5, 0.75),
+                          buckets: int = 1024, max_passes: int = 12) -> DataFrame:
     """Trip-weighted quantiles of length per city and date.
 
-    Trips are first summed per distinct length, so each window holds one
-    city-date's distinct lengths (bounded by its district pairs), not its
-    rows. The quantile for ``p`` is the smallest length whose cumulative
-    trip share reaches ``p``.
+    The quantile for ``p`` is the smallest length whose cumulative trip
+    share reaches ``p``. It is found by refinement rather than by sorting a
+    city-date's rows in one task: each pass splits every open value range
+    into ``buckets`` equal buckets, sums trips per bucket (partial
+    aggregation before the shuffle, so a hot city-date is spread over many
+    tasks), and keeps the bucket in which the running share reaches ``p``,
+    narrowed to its smallest and largest length. A range holding a single
+    length is the answer. Windows run only over bucket sums, at most
+    ``buckets`` rows per city-date and quantile. Each pass narrows a range by
+    at least a factor of ``buckets``, so doubles settle within a few passes.
     """
-    per_length = trips.where(F.col("length_km").isNotNull()).groupBy("city", "date", "length_km").agg(
-        F.sum("trips").alias("w")
+    rows = materialize(trips.where(F.col("length_km").isNotNull()).select(
+        "city", "date", F.col("length_km").alias("x"), F.col("trips").alias("w")
+    ))
+    span = rows.groupBy("city", "date").agg(
+        F.min("x").alias("lo"), F.max("x").alias("hi"), F.sum("w").alias("total")
     )
-    group = Window.partitionBy("city", "date")
-    running = group.orderBy("length_km").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    shares = per_length.withColumn("share", F.sum("w").over(running) / F.sum("w").over(group))
+    ranges = span.select(
+        "city", "date", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"),
+        "lo", "hi", F.lit(0.0).alias("below"), "total",
+    )
+    settled = []
+    for _ in range(max_passes):
+        ranges = materialize(ranges)
+        settled.append(ranges.where(F.col("lo") == F.col("hi")).select("city", "date", "p", F.col("lo").alias("q")))
+        ranges = ranges.where(F.col("lo") < F.col("hi"))
+        if ranges.limit(1).count() == 0:
+            break
+        ranges = _narrow(rows, ranges, buckets)
+    else:
+        # Ranges still open after max_passes are narrower than a few ulps.
+        settled.append(ranges.select("city", "date", "p", F.col("hi").alias("q")))
+    answers = settled[0]
+    for more in settled[1:]:
+        answers = answers.unionByName(more)
     names = [f"q{int(round(p * 100))}" for p in probs]
-    return shares.groupBy("city", "date").agg(
-        *[F.min(F.when(F.col("share") >= p, F.col("length_km"))).alias(nm) for p, nm in zip(probs, names)]
+    return answers.groupBy("city", "date").agg(
+        *[F.max(F.when(F.col("p") == float(p), F.col("q"))).alias(nm) for p, nm in zip(probs, names)]
+    )
+
+
+def _narrow(rows: DataFrame, ranges: DataFrame, buckets: int) -> DataFrame:
+    """One refinement pass: the bucket of each open range where the share reaches ``p``."""
+    keys = ["city", "date", "p", "below", "total"]
+    x, lo, hi = F.col("x"), F.col("lo"), F.col("hi")
+    inside = rows.join(small_side(ranges), ["city", "date"]).where((x >= lo) & (x <= hi))
+    k = F.least(F.floor((x - lo) / (hi - lo) * buckets), F.lit(buckets - 1)).cast("int")
+    per_bucket = inside.groupBy(*keys, k.alias("k")).agg(
+        F.sum("w").alias("bw"), F.min("x").alias("bmin"), F.max("x").alias("bmax")
+    )
+    running = Window.partitionBy("city", "date", "p").orderBy("k").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    cum = per_bucket.withColumn("cum", F.col("below") + F.sum("bw").over(running))
+    reached = F.col("cum") / F.col("total") >= F.col("p")
+    # The first bucket that reaches p; if rounding leaves none, the last one.
+    order = F.when(reached, F.col("k")).otherwise(F.lit(2 * buckets) - F.col("k"))
+    pick = F.min_by(F.struct("bmin", "bmax", (F.col("cum") - F.col("bw")).alias("before")), order)
+    chosen = cum.groupBy("city", "date", "p", "total").agg(pick.alias("b"))
+    return chosen.select(
+        "city", "date", "p", F.col("b.bmin").alias("lo"), F.col("b.bmax").alias("hi"),
+        F.col("b.before").alias("below"), "total",
     )
 
 
