@@ -110,6 +110,11 @@ def population_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pop.population_coverage(data.assigned, data.mobile)
 
 
+def delivered_length_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tile-feed rows (all slots) whose delivered length departs from the tile centre distance."""
+    return quality.delivered_length_check(MobilityData.shared(spark, tables_dir).tiles(None))
+
+
 def approx_trip_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trip-weighted quartiles of trip length per city and date."""
     return analytics.trip_length_quantiles(_trips(spark, tables_dir)[1])
