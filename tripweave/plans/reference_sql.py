@@ -371,6 +371,38 @@ FROM dominant a JOIN dominant b ON a.person_id = b.person_id AND b.window_start
 
 
 
+# Tile centre of a quadkey column as lon and lat (Web Mercator), null unless it is 1 to 23 digits 0-3.
+_TILE_X = "list_sum(list_transform(range(1, length({q}) + 1), lambda i: (CAST(substr({q}, i, 1) AS INTEGER) % 2) * pow(2, length({q}) - i)))"
+_TILE_Y = "list_sum(list_transform(range(1, length({q}) + 1), lambda i: (CAST(substr({q}, i, 1) AS INTEGER) // 2) * pow(2, length({q}) - i)))"
+
+
+def _tile_centre(q: str, name: str) -> str:
+    ok = f"regexp_full_match({q}, '[0-3]{{1,23}}')"
+    t = f"(pi() * (1 - 2 * ({_TILE_Y.format(q=q)} + 0.5) / pow(2, length({q}))))"
+    return (f"CASE WHEN {ok} THEN ({_TILE_X.format(q=q)} + 0.5) / pow(2, length({q})) * 360.0 - 180.0 END AS {name}_lon, "
+            f"CASE WHEN {ok} THEN degrees(atan((exp({t}) - exp(-{t})) / 2)) END AS {name}_lat")
+
+
+DELIVERED_LENGTH_CHECK = BASE + f""",
+centres AS (
+  SELECT city, date, length_km, start_quadkey, end_quadkey,
+    {_tile_centre("start_quadkey", "a")}, {_tile_centre("end_quadkey", "b")}
+  FROM tiles_c),
+dist AS (
+  SELECT city, date, length_km,
+    CASE WHEN a_lon IS NULL OR b_lon IS NULL OR length(start_quadkey) <> length(end_quadkey) THEN NULL
+         WHEN start_quadkey = end_quadkey THEN 0.0
+         ELSE 2 * 6371.0088 * asin(sqrt(
+           pow(sin(radians(b_lat - a_lat) / 2), 2)
+           + cos(radians(a_lat)) * cos(radians(b_lat)) * pow(sin(radians(b_lon - a_lon) / 2), 2))) END AS km
+  FROM centres)
+SELECT city, date, count(*) AS rows, count(*) FILTER (WHERE length_km IS NULL) AS missing_length,
+  count(*) FILTER (WHERE km IS NULL) AS bad_quadkey,
+  count(*) FILTER (WHERE abs(length_km - km) > 0.001) AS off_rows,
+  max(abs(length_km - km)) AS max_gap_km
+FROM dist GROUP BY ALL"""
+
+
 def _base_for_slot(slot: str) -> str:
     """BASE with both feeds restricted to another daily slot."""
     return BASE.replace("slot = '0800'", f"slot = '{slot}'")
@@ -461,4 +493,5 @@ ALL = {
     "expanded_trips_all_slots": EXPANDED_TRIPS_ALL_SLOTS,
     "slot_trip_profile": SLOT_TRIP_PROFILE,
     "population_coverage": POPULATION_COVERAGE,
+    "delivered_length_check": DELIVERED_LENGTH_CHECK,
 }
