@@ -69,3 +69,18 @@ def test_population_csv_round_trip(spark, tables_root, scratch):
     got = read_population_csv(spark, scratch)
     assert got.columns == raw.columns
     assert same_rows(spark_rows(got), spark_rows(raw)) is None
+
+
+def test_feed_paths_are_relative_on_any_file_system():
+    import re
+
+    from tripweave.sources.tables import URI_PREFIX, _path_part
+
+    # Cluster paths made up for the test.
+    root = "hdfs://namenode:8020/landing/feeds"
+    listed = "hdfs://namenode:8020/landing/feeds/bsr/adm/bra_bsr_2020_03_02_0800.csv"
+    prefix = _path_part(root).rstrip("/") + "/"
+    full = re.sub(URI_PREFIX, "", listed)
+    assert full.startswith(prefix)
+    assert full[len(prefix):] == "bsr/adm/bra_bsr_2020_03_02_0800.csv"
+    assert re.sub(URI_PREFIX, "", "file:///data/x.csv") == re.sub(URI_PREFIX, "", "file:/data/x.csv") == "/data/x.csv"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,16 @@ def read_city_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+# Scheme and authority of a file URI ('file:', 'hdfs://namenode:8020', 's3a://bucket').
+URI_PREFIX = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+
+
+def _path_part(root: str) -> str:
+    """Path of a folder without scheme and authority; local paths made absolute."""
+    match = re.match(URI_PREFIX, root)
+    return root[match.end():] if match else os.path.abspath(root)
+
+
 def read_feed_csv(spark: SparkSession, root: str, feed: str, slot: str | None = None) -> DataFrame:
     """Delivered movement files under ``root/<abrev>/<feed>/*.csv`` as a raw feed table.
 
@@ -54,8 +65,8 @@ def read_feed_csv(spark: SparkSession, root: str, feed: str, slot: str | None =
     )
     if feed == "adm":
         df = df.withColumnRenamed("GEOMETRY", "geometry")
-    prefix = os.path.abspath(root).rstrip("/") + "/"
-    full = F.regexp_replace(F.col("_metadata.file_path"), r"^file:(//)?", "")
+    prefix = _path_part(root).rstrip("/") + "/"
+    full = F.regexp_replace(F.col("_metadata.file_path"), URI_PREFIX, "")
     return df.select(
         *[c.name for c in schema.fields if c.name not in ("file_path", "loaded_at")],
         F.when(full.startswith(prefix), F.substring(full, len(prefix) + 1, 1 << 20))
