@@ -8,7 +8,8 @@ Surviving pairs are confirmed on the full sets.
 
 Groups of near copies can be very large, and all their pairs share buckets. So each bucket first
 compares its members with one of them. Links found so join most of a group, and only pairs that are
-in one bucket but still in different groups are compared after that. No such pair is left out, so
+in one bucket but still in different groups are compared after that (while a bucket stays crowded with them, it first
+tries further members of its main group, as long as that finds links). No such pair is left out, so
 the groups are those of all pairs, while links inside a finished group need no check.
 
 Null and empty texts have no shingles and are alone. Texts of one to four words have one shingle: all their words.
@@ -32,7 +33,11 @@ from tripweave.llm.hashing import U
 WORDS = 5
 BANDS, ROWS = 32, 4
 BATCH = 16
-MISS = 1e-7
+MISS = 1e-5
+BITS = 4
+COARSE = [f"c{i}" for i in range(BANDS * ROWS * BITS // 64)]
+LOW_BITS = 0x1111111111111111
+CROWDED = 10
 
 
 def _sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -46,7 +51,10 @@ def _sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sketches(docs: DataFrame, n: int = WORDS, hashes: int = BANDS * ROWS) -> DataFrame:
-    """``doc_id, n_shingles``, two sums that equal sets share (``k1, k2``) and the MinHash ``signature`` (4 bytes a hash)."""
+    """``doc_id, n_shingles``, two sums that equal sets share (``k1, k2``) and the MinHash ``signature`` (4 bytes a hash).
+
+    ``c0`` and so on hold four bits of each hash, for a first comparison while pairs are formed.
+    """
     by, plus = hashing.multipliers(hashes, seed=11), hashing.multipliers(hashes, seed=12)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,11 +70,15 @@ def sketches(docs: DataFrame, n: int = WORDS, hashes: int = BANDS * ROWS) -> Dat
                         least[full, i] = np.minimum.reduceat(sets * by[i] + plus[i], ends[full]) >> U(32)
                     sums[0, full], sums[1, full] = np.add.reduceat(sets, ends[full]), np.add.reduceat(hashing.mix(sets), ends[full])
                 signatures = pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * hashes), len(texts), [None, pa.py_buffer(least.tobytes())])
+                four = (least & np.uint32(2**BITS - 1)).astype(U).reshape(len(texts), -1, 64 // BITS) << np.arange(0, 64, BITS, dtype=U)
+                coarse = four.sum(axis=2, dtype=U).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(at, len(texts)).cast(pa.int64()), pa.array(sizes.astype(np.int64)), pa.array(sums[0].view(np.int64)),
-                     pa.array(sums[1].view(np.int64)), signatures.cast(pa.binary())], ["doc_id", "n_shingles", "k1", "k2", "signature"])
+                     pa.array(sums[1].view(np.int64)), signatures.cast(pa.binary()), *map(pa.array, coarse.T)],
+                    ["doc_id", "n_shingles", "k1", "k2", "signature", *COARSE])
 
-    return docs.select("doc_id", "text").mapInArrow(sketch, "doc_id long, n_shingles long, k1 long, k2 long, signature binary")
+    schema = "doc_id long, n_shingles long, k1 long, k2 long, signature binary, " + ", ".join(f"{c} long" for c in COARSE)
+    return docs.select("doc_id", "text").mapInArrow(sketch, schema)
 
 
 def shingle_sets(docs: DataFrame, n: int = WORDS) -> DataFrame:
@@ -123,9 +135,17 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return common.where(100 * F.col("common") >= percent * (F.col("n") - F.col("common"))).select("a", "b")
 
 
-def _alike(a: Column, b: Column, percent: int) -> Column:
-    """Sets of these sizes can be similar enough."""
-    return (100 * F.least(a, b) >= percent * F.greatest(a, b))
+def _alike(other: str, percent: int, miss: float) -> Column:
+    """Whether a row and the row in the struct ``other`` can be similar enough, by set size and four bits of each hash.
+
+    Hashes that differ still agree on four bits in one of 16 cases.
+    """
+    sizes = [F.col("n_shingles"), F.col(f"{other}.n_shingles")]
+    differ = [F.col(c).bitwiseXOR(F.col(f"{other}.{c}")) for c in COARSE]
+    pairs = [x.bitwiseOR(F.shiftrightunsigned(x, 1)) for x in differ]
+    unequal = sum((F.bit_count(x.bitwiseOR(F.shiftrightunsigned(x, 2)).bitwiseAND(F.lit(LOW_BITS))) for x in pairs), F.lit(0))
+    fewest = least_matches((15 * percent / 100 + 1) / 16, BANDS * ROWS, BANDS * ROWS, miss)[0]
+    return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (unequal <= BANDS * ROWS - fewest)
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75, miss: float = MISS) -> DataFrame:
@@ -137,10 +157,11 @@ def near_duplicates(docs: DataFrame, percent: int = 75, miss: float = MISS) -> D
     known = stored(sketches(docs), "minhash-sketches")
     classes = known.where("n_shingles > 0").groupBy("n_shingles", "k1", "k2").agg(F.min("doc_id").alias("class_id"))
     member = stored(known.join(classes, ["n_shingles", "k1", "k2"], "left").select("doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id")), "minhash-classes")
-    first = known.select("doc_id", "n_shingles", "signature").join(member.where("n_shingles > 0 and doc_id = class_id").select("doc_id"), "doc_id", "left_semi")
+    first = known.select("doc_id", "n_shingles", "signature", *COARSE).join(member.where("n_shingles > 0 and doc_id = class_id").select("doc_id"), "doc_id", "left_semi")
 
     band = F.explode(F.array(*[F.xxhash64(F.lit(i), F.substring("signature", 1 + 4 * ROWS * i, 4 * ROWS)) for i in range(BANDS)]))
-    bands = first.select("doc_id", "n_shingles", band.alias("bucket"))
+    bands = first.select("doc_id", "n_shingles", *COARSE, band.alias("bucket"))
+    own = ["doc_id", "n_shingles", *COARSE]
     shared = bands.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     buckets = stored(bands.join(shared, "bucket"), "minhash-buckets")
     needed = broadcast_ids(stored(buckets.select("doc_id").distinct(), "minhash-needed"))
@@ -151,22 +172,30 @@ def near_duplicates(docs: DataFrame, percent: int = 75, miss: float = MISS) -> D
     def links(pairs: DataFrame) -> DataFrame:
         return stored(_confirmed(_likely(pairs, signatures, least, BATCH), sets, percent), "minhash-links")
 
-    centre = buckets.groupBy("bucket").agg(F.min_by(F.struct("doc_id", "n_shingles"), F.xxhash64("doc_id")).alias("c"))
-    star = (buckets.join(centre, "bucket").where((F.col("doc_id") != F.col("c.doc_id")) & _alike(F.col("n_shingles"), F.col("c.n_shingles"), percent))
-            .select(F.least("doc_id", "c.doc_id").alias("a"), F.greatest("doc_id", "c.doc_id").alias("b")).distinct())
-    star = stored(star, "minhash-star")
-    found = links(star)
-
-    grouped = stored(buckets.join(components(found).withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                     .select("bucket", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")), "minhash-grouped")
-    largest = (grouped.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-               .groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("groups")).where("groups > 1"))
-    open_buckets = grouped.join(largest.select("bucket", "largest"), "bucket")
-    outside = open_buckets.where("component <> largest").select("bucket", *[F.col(c).alias(f"o_{c}") for c in ("doc_id", "n_shingles", "component")])
-    rest = (open_buckets.join(outside, "bucket")
-            .where((F.col("component") != F.col("o_component")) & _alike(F.col("n_shingles"), F.col("o_n_shingles"), percent))
-            .select(F.least("doc_id", "o_doc_id").alias("a"), F.greatest("doc_id", "o_doc_id").alias("b")).distinct().join(star, ["a", "b"], "left_anti"))
-    all_links = found.unionByName(links(rest))
+    def candidates(rows: DataFrame, other: str) -> DataFrame:
+        ends = [F.col("doc_id"), F.col(f"{other}.doc_id")]
+        return rows.where(_alike(other, percent, miss)).select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
+
+    all_links = tested = None
+    grouped, turn, useful = buckets.withColumn("component", F.col("doc_id")), 0, True
+    while True:
+        groups = grouped.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.min_by(F.struct(*own), F.xxhash64("doc_id", F.lit(turn))).alias("centre"))
+        open_ = stored(groups.groupBy("bucket").agg(F.max_by(F.struct("component", "centre", "n"), F.struct("n", "component")).alias("main"), F.sum("n").alias("size"), F.count("*").alias("groups"))
+                       .where("groups > 1").select("bucket", F.col("main.component").alias("main"), "main.centre", "size", (F.col("size") - F.col("main.n")).alias("outside")), "minhash-open")
+        outside = grouped.join(open_, "bucket").where("component <> main")
+        left = open_.agg(F.sum(F.col("size") * F.col("outside").cast("double")).alias("pairs"), F.sum("size").alias("rows")).first()
+        if turn and (not useful or (left["pairs"] or 0) <= CROWDED * (left["rows"] or 0)):
+            break
+        star = candidates(outside, "centre")
+        star = stored(star.join(tested, ["a", "b"], "left_anti") if tested else star, "minhash-star")
+        found = links(star)
+        useful, turn = 10 * found.count() >= star.count() > 0, turn + 1
+        all_links, tested = (all_links.unionByName(found), tested.unionByName(star)) if turn > 1 else (found, star)
+        grouped = stored(buckets.join(components(all_links).withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                         .select("bucket", *own, F.coalesce("component", "doc_id").alias("component")), "minhash-grouped")
+    others = outside.select("bucket", F.struct(*own, "component").alias("o"))
+    rest = candidates(grouped.join(others, "bucket").where(F.col("component") != F.col("o.component")), "o").join(tested, ["a", "b"], "left_anti")
+    all_links = all_links.unionByName(links(rest))
     joined = components(all_links).withColumnRenamed("node", "class_id")
     return member.join(joined, "class_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "class_id").alias("component_id"))
 
