@@ -46,7 +46,7 @@ def test_approx_distinct_counts_within_tolerance(data, spark):
     assert approx.keys() == exact.keys()
     assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
     raw = data.raw("pings")
-    people = {(r[0], r[1]): r[2] for r in pings.approx_people_per_tile(raw).collect()}
+    people = {(r[0], r[1]): r[2] for r in pings.people_per_tile(raw).collect()}
     located = pings.ping_quadkeys(raw)
     truth = located.groupBy(F.to_date("ts").alias("d"), "quadkey").agg(F.countDistinct("person_id"))
     exact_people = {(r[0], r[1]): r[2] for r in truth.collect()}

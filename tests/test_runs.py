@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from tests.compare import same_rows, spark_rows
-from tripweave.plans import runs
+from tripweave.plans import core, reports, runs
 from tripweave.plans.context import MobilityData
 
 
@@ -18,8 +18,10 @@ def small(root):
 def test_batch_rerun_rewrites_equal_partitions(spark, tables_root, scratch):
     data = MobilityData.shared(spark, small(tables_root))
     first = spark_rows(runs.run_batch(data, scratch))
+    rejected = spark.read.parquet(os.path.join(scratch, "quarantine")).count()
     trips1, dist1 = (spark_rows(t) for t in runs.stored_outputs(spark, scratch))
     second = spark_rows(runs.run_batch(data, scratch))
+    assert spark.read.parquet(os.path.join(scratch, "quarantine")).count() == rejected > 0
     trips2, dist2 = (spark_rows(t) for t in runs.stored_outputs(spark, scratch))
     assert same_rows(first, second) is None
     assert same_rows(trips1, trips2) is None and same_rows(dist1, dist2) is None
@@ -54,3 +56,13 @@ def test_merge_replaces_only_covered_partitions(spark, tables_root, scratch):
     merged = runs.merge_trips(spark, path, new)
     want = trips.where(F.col("date") != first_day).unionByName(new)
     assert same_rows(spark_rows(merged), spark_rows(want)) is None
+
+
+def test_trip_job_reads_the_feeds_built_from_pings(spark, tables_root):
+    written = reports.pings_to_movement_feeds(spark, small(tables_root))
+    folder = written.inputFiles()[0].removeprefix("file://").split("/admin_moves.parquet/")[0]
+    for name in ("city_catalog", "district_shapes", "population_points"):
+        os.symlink(os.path.join(small(tables_root), f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+    want = written.where("n_crisis > 0").select("city", "start_polygon_name").distinct().count()
+    trips = core.unfiltered_flows(spark, folder)
+    assert "city" in trips.columns and (trips.count() > 0 or want == 0)

@@ -208,7 +208,7 @@ def distance_to_center(distances: DataFrame, shapes_cat: DataFrame, centres: Dat
 
 
 def trip_length_quantiles(trips: DataFrame, probs: tuple[float, ...] = (0.25, 0.5, 0.75),
-                          buckets: int = 1024, max_passes: int = 12) -> DataFrame:
+                          buckets: int = 1024) -> DataFrame:
     """Trip-weighted quantiles of length per city and date.
 
     The quantile for ``p`` is the smallest length whose cumulative trip
@@ -219,8 +219,8 @@ def trip_length_quantiles(trips: DataFrame, probs: tuple[float, ...] = (0.25, 0.
     tasks), and keeps the bucket in which the running share reaches ``p``,
     narrowed to its smallest and largest length. A range holding a single
     length is the answer. Windows run only over bucket sums, at most
-    ``buckets`` rows per city-date and quantile. Each pass narrows a range by
-    at least a factor of ``buckets``, so doubles settle within a few passes.
+    ``buckets`` rows per city-date and quantile. A range's smallest and largest
+    length always fall into different buckets, so every pass narrows it.
     """
     rows = materialize(trips.where(F.col("length_km").isNotNull()).select(
         "city", "date", F.col("length_km").alias("x"), F.col("trips").alias("w")
@@ -233,16 +233,13 @@ def trip_length_quantiles(trips: DataFrame, probs: tuple[float, ...] = (0.25, 0.
         "lo", "hi", F.lit(0.0).alias("below"), "total",
     )
     settled = []
-    for _ in range(max_passes):
+    while True:
         ranges = materialize(ranges)
         settled.append(ranges.where(F.col("lo") == F.col("hi")).select("city", "date", "p", F.col("lo").alias("q")))
         ranges = ranges.where(F.col("lo") < F.col("hi"))
         if ranges.limit(1).count() == 0:
             break
         ranges = _narrow(rows, ranges, buckets)
-    else:
-        # Ranges still open after max_passes are narrower than a few ulps.
-        settled.append(ranges.select("city", "date", "p", F.col("hi").alias("q")))
     answers = settled[0]
     for more in settled[1:]:
         answers = answers.unionByName(more)

@@ -30,10 +30,11 @@ def strong_links(od: DataFrame, districts: DataFrame, threshold: float) -> DataF
     )
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``city, node, component``: smallest node name reachable from each node."""
+    links = materialize(links)
     labels = materialize(nodes.select("city", "node", F.col("node").alias("component")).distinct())
-    for _ in range(max_rounds):
+    while True:
         offered = links.join(labels.withColumnRenamed("node", "a"), ["city", "a"]).select(
             "city", F.col("b").alias("node"), "component"
         )
@@ -44,8 +45,7 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1
         ).limit(1).count()
         labels = updated
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 def strong_flow_components(od: DataFrame, districts: DataFrame, threshold: float = 1000.0) -> DataFrame:

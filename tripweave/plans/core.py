@@ -182,7 +182,8 @@ def mean_trip_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
 def expanded_trips_all_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Output 1 for each daily slot; factors never mix slots."""
     data = MobilityData.shared(spark, tables_dir)
-    admin, tiles = data.admin(None), data.tiles(None)
+    daily = F.col("slot").isin("0000", "0800", "1600")
+    admin, tiles = data.admin(None).where(daily), data.tiles(None).where(daily)
     # The slot joins the snapshot in every key, so one plan serves all slots.
     keyed_admin = admin.withColumn("city", F.concat_ws("\u0000", "city", "slot"))
     keyed_tiles = tiles.withColumn("city", F.concat_ws("\u0000", "city", "slot"))

@@ -227,8 +227,8 @@ def district_movement_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_people_per_tile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate distinct people per tile and day."""
-    return pings.approx_people_per_tile(MobilityData.shared(spark, tables_dir).raw("pings"))
+    """Distinct people per tile and day, for coverage maps."""
+    return pings.people_per_tile(MobilityData.shared(spark, tables_dir).raw("pings"))
 
 
 def feeds_in_raw_layout(feed: DataFrame, catalog: DataFrame, kind: str) -> DataFrame:
@@ -261,13 +261,15 @@ def pings_to_movement_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     data = MobilityData.shared(spark, tables_dir)
     transitions = materialize(_transitions(data))
     out = run_folder(spark, "pings_to_movement_feeds")
+    # The trip job derives ``city`` itself, so the folders carry names of their own.
+    folders = {"city": "feed_city", "snapshot_text": "feed_snapshot"}
     tile_feed = pings.tile_movement_feed(transitions, data.shapes_cat)
     district_feed = pings.district_movement_feed(transitions, data.shapes_cat)
-    write_partitioned(feeds_in_raw_layout(tile_feed, data.catalog, "tiles"),
-                      os.path.join(out, "tile_moves"), ["city", "snapshot_text"])
-    write_partitioned(feeds_in_raw_layout(district_feed, data.catalog, "adm"),
-                      os.path.join(out, "admin_moves"), ["city", "snapshot_text"])
-    written = spark.read.parquet(os.path.join(out, "admin_moves"))
+    write_partitioned(feeds_in_raw_layout(tile_feed, data.catalog, "tiles").withColumnsRenamed(folders),
+                      os.path.join(out, "tile_moves.parquet"), list(folders.values()))
+    write_partitioned(feeds_in_raw_layout(district_feed, data.catalog, "adm").withColumnsRenamed(folders),
+                      os.path.join(out, "admin_moves.parquet"), list(folders.values()))
+    written = spark.read.parquet(os.path.join(out, "admin_moves.parquet"))
     return written.select(
-        "city", "date_time", "start_polygon_name", "end_polygon_name", "length_km", "n_crisis"
+        F.col("feed_city").alias("city"), "date_time", "start_polygon_name", "end_polygon_name", "length_km", "n_crisis"
     )

@@ -81,7 +81,7 @@ def run_batch(data: MobilityData, out_dir: str, slot: str = MAIN_SLOT,
     ).unionByName(feeds.quarantine_feed(tiles_raw, data.catalog).select(
         F.lit("tiles").alias("feed"), "file_path", "date_time", "loaded_at", "reason"
     ))
-    rejected.write.mode("append").parquet(p["quarantine"])
+    write_partitioned(rejected, p["quarantine"], ["feed"])
     admin = feeds.slot_rows(read_partitioned(spark, p["clean_adm"], schemas.CLEAN_ADMIN), slot)
     tiles = feeds.slot_rows(read_partitioned(spark, p["clean_tiles"], schemas.CLEAN_TILES), slot)
     flows = materialize(expansion.flows_from_feeds(admin, tiles, data.mobile))
@@ -125,7 +125,8 @@ def refresh_step(data: MobilityData, out_dir: str, previous: datetime | None, cu
     ).unionByName(feeds.quarantine_feed(tiles_all.where(fresh), data.catalog).select(
         F.lit("tiles").alias("feed"), "file_path", "date_time", "loaded_at", "reason"
     ))
-    rejected.withColumn("cut", F.lit(cut)).write.mode("append").partitionBy("cut").parquet(p["quarantine"])
+    # A step that runs again replaces its own rejects.
+    write_partitioned(rejected.withColumn("cut", F.lit(cut)), p["quarantine"], ["cut"])
 
 
 def commit_cut(spark: SparkSession, out_dir: str, step: int, cut: datetime) -> None:

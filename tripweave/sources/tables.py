@@ -67,7 +67,9 @@ def read_feed_csv(spark: SparkSession, root: str, feed: str, slot: str | None =
         df = df.withColumnRenamed("GEOMETRY", "geometry")
     prefix = _path_part(root).rstrip("/") + "/"
     full = F.regexp_replace(F.col("_metadata.file_path"), URI_PREFIX, "")
-    return df.select(
+    # A blank name is a name: rows with an unknown destination count as trips.
+    names = {c: F.coalesce(c, F.lit("")) for c in ("start_polygon_name", "end_polygon_name")}
+    return df.withColumns(names).select(
         *[c.name for c in schema.fields if c.name not in ("file_path", "loaded_at")],
         F.when(full.startswith(prefix), F.substring(full, len(prefix) + 1, 1 << 20))
         .otherwise(full).alias("file_path"),
