@@ -9,7 +9,7 @@ Surviving pairs are confirmed on the full sets.
 Groups of near copies can be very large, and all their pairs share buckets. So each bucket first
 compares its members with one of them. Links found so join most of a group, and only pairs that are
 in one bucket but still in different groups are compared after that (while a bucket stays crowded with them, it first
-tries further members of its main group, as long as that finds links). No such pair is left out, so
+tries further members of its main group, as long as that halves the pairs left). No such pair is left out, so
 the groups are those of all pairs, while links inside a finished group need no check.
 
 Null and empty texts have no shingles and are alone. Texts of one to four words have one shingle: all their words.
@@ -36,6 +36,7 @@ BATCH = 16
 MISS = 1e-5
 BITS = 4
 COARSE = [f"c{i}" for i in range(BANDS * ROWS * BITS // 64)]
+PARITY = [f"p{i}" for i in range(8)]
 LOW_BITS = 0x1111111111111111
 CROWDED = 10
 
@@ -82,16 +83,25 @@ def sketches(docs: DataFrame, n: int = WORDS, hashes: int = BANDS * ROWS) -> Dat
 
 
 def shingle_sets(docs: DataFrame, n: int = WORDS) -> DataFrame:
-    """``doc_id`` and its distinct ``shingles`` as hashes."""
+    """``doc_id``, its distinct ``shingles`` as hashes, and their parities.
+
+    Each shingle flips one of the 512 bits of ``p0`` and so on. Two documents' bits differ in at most as many
+    places as there are shingles that only one of them has.
+    """
+    width = 64 * len(PARITY)
+
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, texts in hashing.chunks(batch.column("text")):
                 sets, ends = _sets(texts, n)
+                bit = np.repeat(np.arange(len(texts)), np.diff(ends)) * width + (sets % U(width)).astype(np.int64)
+                odd = (np.bincount(bit, minlength=len(texts) * width) & 1).astype(np.uint8).reshape(-1, width)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(at, len(texts)).cast(pa.int64()), pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(sets.view(np.int64)))],
-                    ["doc_id", "shingles"])
+                    [batch.column("doc_id").slice(at, len(texts)).cast(pa.int64()), pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(sets.view(np.int64))),
+                     *map(pa.array, np.packbits(odd, axis=1).view(np.int64).T)],
+                    ["doc_id", "shingles", *PARITY])
 
-    return docs.select("doc_id", "text").mapInArrow(build, "doc_id long, shingles array<long>")
+    return docs.select("doc_id", "text").mapInArrow(build, "doc_id long, shingles array<long>, " + ", ".join(f"{c} long" for c in PARITY))
 
 
 def least_matches(threshold: float, hashes: int, batch: int, miss: float) -> list[int]:
@@ -136,16 +146,17 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _alike(other: str, percent: int, miss: float) -> Column:
-    """Whether a row and the row in the struct ``other`` can be similar enough, by set size and four bits of each hash.
+    """Whether a row and the row in the struct ``other`` can be similar enough, by set size, parities and four bits of each hash.
 
-    Hashes that differ still agree on four bits in one of 16 cases.
+    Set sizes and parities never rule out a link. Hashes that differ still agree on four bits in one of 16 cases.
     """
     sizes = [F.col("n_shingles"), F.col(f"{other}.n_shingles")]
     differ = [F.col(c).bitwiseXOR(F.col(f"{other}.{c}")) for c in COARSE]
     pairs = [x.bitwiseOR(F.shiftrightunsigned(x, 1)) for x in differ]
     unequal = sum((F.bit_count(x.bitwiseOR(F.shiftrightunsigned(x, 2)).bitwiseAND(F.lit(LOW_BITS))) for x in pairs), F.lit(0))
     fewest = least_matches((15 * percent / 100 + 1) / 16, BANDS * ROWS, BANDS * ROWS, miss)[0]
-    return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (unequal <= BANDS * ROWS - fewest)
+    single = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"{other}.{c}"))) for c in PARITY), F.lit(0))
+    return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & ((100 + percent) * single <= (100 - percent) * (sizes[0] + sizes[1])) & (unequal <= BANDS * ROWS - fewest)
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75, miss: float = MISS) -> DataFrame:
@@ -160,13 +171,15 @@ def near_duplicates(docs: DataFrame, percent: int = 75, miss: float = MISS) -> D
     first = known.select("doc_id", "n_shingles", "signature", *COARSE).join(member.where("n_shingles > 0 and doc_id = class_id").select("doc_id"), "doc_id", "left_semi")
 
     band = F.explode(F.array(*[F.xxhash64(F.lit(i), F.substring("signature", 1 + 4 * ROWS * i, 4 * ROWS)) for i in range(BANDS)]))
-    bands = first.select("doc_id", "n_shingles", *COARSE, band.alias("bucket"))
-    own = ["doc_id", "n_shingles", *COARSE]
+    bands = first.select("doc_id", band.alias("bucket"))
+    own = ["doc_id", "n_shingles", *COARSE, *PARITY]
     shared = bands.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    buckets = stored(bands.join(shared, "bucket"), "minhash-buckets")
-    needed = broadcast_ids(stored(buckets.select("doc_id").distinct(), "minhash-needed"))
+    members = stored(bands.join(shared, "bucket"), "minhash-members")
+    needed = broadcast_ids(stored(members.select("doc_id").distinct(), "minhash-needed"))
     signatures = stored(first.select("doc_id", "signature").join(needed, "doc_id"), "minhash-signatures")
     sets = stored(shingle_sets(docs.select("doc_id", "text").join(needed, "doc_id")), "minhash-sets")
+    compared = first.select("doc_id", "n_shingles", *COARSE).join(sets.select("doc_id", *PARITY), "doc_id")
+    buckets = stored(members.join(compared, "doc_id"), "minhash-buckets")
     least = least_matches(percent / 100, BANDS * ROWS, BATCH, miss)
 
     def links(pairs: DataFrame) -> DataFrame:
@@ -177,19 +190,20 @@ def near_duplicates(docs: DataFrame, percent: int = 75, miss: float = MISS) -> D
         return rows.where(_alike(other, percent, miss)).select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
 
     all_links = tested = None
-    grouped, turn, useful = buckets.withColumn("component", F.col("doc_id")), 0, True
+    grouped, turn, before = buckets.withColumn("component", F.col("doc_id")), 0, 0.0
     while True:
         groups = grouped.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.min_by(F.struct(*own), F.xxhash64("doc_id", F.lit(turn))).alias("centre"))
         open_ = stored(groups.groupBy("bucket").agg(F.max_by(F.struct("component", "centre", "n"), F.struct("n", "component")).alias("main"), F.sum("n").alias("size"), F.count("*").alias("groups"))
                        .where("groups > 1").select("bucket", F.col("main.component").alias("main"), "main.centre", "size", (F.col("size") - F.col("main.n")).alias("outside")), "minhash-open")
         outside = grouped.join(open_, "bucket").where("component <> main")
         left = open_.agg(F.sum(F.col("size") * F.col("outside").cast("double")).alias("pairs"), F.sum("size").alias("rows")).first()
-        if turn and (not useful or (left["pairs"] or 0) <= CROWDED * (left["rows"] or 0)):
+        pairs = left["pairs"] or 0.0
+        if turn and (pairs > before / 2 or pairs <= CROWDED * (left["rows"] or 0)):
             break
         star = candidates(outside, "centre")
         star = stored(star.join(tested, ["a", "b"], "left_anti") if tested else star, "minhash-star")
         found = links(star)
-        useful, turn = 10 * found.count() >= star.count() > 0, turn + 1
+        before, turn = pairs, turn + 1
         all_links, tested = (all_links.unionByName(found), tested.unionByName(star)) if turn > 1 else (found, star)
         grouped = stored(buckets.join(components(all_links).withColumnRenamed("node", "doc_id"), "doc_id", "left")
                          .select("bucket", *own, F.coalesce("component", "doc_id").alias("component")), "minhash-grouped")
