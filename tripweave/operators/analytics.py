@@ -106,7 +106,7 @@ def distances_preview(distances: DataFrame, n: int = 6) -> DataFrame:
     order = [F.asc_nulls_first(c) for c in ("city", "date", START, "avg_dist")]
     head = distances.orderBy(*order).limit(n)
     return head.withColumn("rank", F.row_number().over(Window.orderBy(*order))).select(
-        "rank", START, "avg_dist", "date", "city"
+        "rank", F.col(START).alias("adm_region"), "avg_dist", "date", "city"
     )
 
 

@@ -7,17 +7,16 @@ operator they call.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripweave.functions.timeparse import utc_text
-from tripweave.operators import analytics, balancing, expansion, graph, pings, quality
+from tripweave.operators import analytics, balancing, districts, expansion, graph, pings, quality
 from tripweave.operators import population as pop
 from tripweave.plans import core
 from tripweave.plans.context import MobilityData
 from tripweave.session import materialize, run_folder
+from tripweave.sources import feeds, tables
 from tripweave.sources.sinks import write_partitioned
 
 
@@ -256,20 +255,66 @@ def feeds_in_raw_layout(feed: DataFrame, catalog: DataFrame, kind: str) -> DataF
     return keyed.select(*common[:3], "start_quadkey", "end_quadkey", *common[3:])
 
 
+def _write_ping_feeds(data: MobilityData, transitions: DataFrame, out: str, min_count: int) -> None:
+    """Both feeds of the transitions, written to ``out`` under the names and in the layout of the raw tables."""
+    # The trip job derives ``city`` itself, so the folders carry names of their own.
+    folders = {"city": "feed_city", "snapshot_text": "feed_snapshot"}
+    built = {"tiles": pings.tile_movement_feed(transitions, data.shapes_cat, min_count),
+             "adm": pings.district_movement_feed(transitions, data.shapes_cat, min_count)}
+    for kind, name in (("tiles", "tile_moves"), ("adm", "admin_moves")):
+        write_partitioned(feeds_in_raw_layout(built[kind], data.catalog, kind).withColumnsRenamed(folders),
+                          tables.table_path(out, name), list(folders.values()))
+
+
 def pings_to_movement_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both feeds from raw pings, written per city and snapshot in the raw feed layout."""
     data = MobilityData.shared(spark, tables_dir)
-    transitions = materialize(_transitions(data))
     out = run_folder(spark, "pings_to_movement_feeds")
-    # The trip job derives ``city`` itself, so the folders carry names of their own.
-    folders = {"city": "feed_city", "snapshot_text": "feed_snapshot"}
-    tile_feed = pings.tile_movement_feed(transitions, data.shapes_cat)
-    district_feed = pings.district_movement_feed(transitions, data.shapes_cat)
-    write_partitioned(feeds_in_raw_layout(tile_feed, data.catalog, "tiles").withColumnsRenamed(folders),
-                      os.path.join(out, "tile_moves.parquet"), list(folders.values()))
-    write_partitioned(feeds_in_raw_layout(district_feed, data.catalog, "adm").withColumnsRenamed(folders),
-                      os.path.join(out, "admin_moves.parquet"), list(folders.values()))
-    written = spark.read.parquet(os.path.join(out, "admin_moves.parquet"))
+    _write_ping_feeds(data, materialize(_transitions(data)), out, pings.MIN_COUNT)
+    written = spark.read.parquet(tables.table_path(out, "admin_moves"))
     return written.select(
         F.col("feed_city").alias("city"), "date_time", "start_polygon_name", "end_polygon_name", "length_km", "n_crisis"
     )
+
+
+def trips_from_pings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expanded trips of the 08:00 snapshots from raw pings alone, through feeds without masked counts."""
+    data = MobilityData.shared(spark, tables_dir)
+    out = run_folder(spark, "trips_from_pings")
+    morning = _transitions(data).where(F.substring(utc_text(F.col("snapshot")), 12, 2) == "08")
+    _write_ping_feeds(data, materialize(morning), out, 1)
+    admin, tiles = (feeds.clean_feed(tables.read_table(spark, out, name), data.catalog, kind)
+                    for name, kind in (("admin_moves", "adm"), ("tile_moves", "tiles")))
+    trips = expansion.expanded_trips(expansion.flows_from_feeds(admin, tiles, data.mobile))
+    return trips.select("city", "date", "start_polygon_name", "end_polygon_name", "population_factor", "trips", "length_km")
+
+
+def distances_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First six mean distances in a fixed order."""
+    return analytics.distances_preview(MobilityData.shared(spark, tables_dir).distances())
+
+
+def center_distance_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well mean trip distances follow the distance to the centre, per city."""
+    return districts.center_distance_fit(distance_to_center(spark, tables_dir))
+
+
+def district_length_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """District-feed rows (all slots) whose length departs from the centroid distance."""
+    data = MobilityData.shared(spark, tables_dir)
+    return districts.district_length_check(data.admin(None), data.shapes_cat)
+
+
+def district_name_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The district each unmatched feed name most likely means."""
+    return districts.district_name_repairs(name_mismatch_report(spark, tables_dir), MobilityData.shared(spark, tables_dir).shapes)
+
+
+def catchment_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Centres of each city and the districts whose trips lead to them."""
+    return districts.catchment_areas(od_matrix(spark, tables_dir))
+
+
+def gravity_flow_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips between districts against a distance-decay model of their city."""
+    return districts.gravity_flow_model(_trips(spark, tables_dir)[1])
