@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -66,3 +67,16 @@ def test_trip_job_reads_the_feeds_built_from_pings(spark, tables_root):
     want = written.where("n_crisis > 0").select("city", "start_polygon_name").distinct().count()
     trips = core.unfiltered_flows(spark, folder)
     assert "city" in trips.columns and (trips.count() > 0 or want == 0)
+
+
+def test_city_dates_left_without_rows_are_cleared(spark, scratch):
+    day = "city string, date date, geometry string, start_polygon_name string, end_polygon_name string, population_factor double, trips double, length_km double"
+    rows = [("X", dt.date(2020, 4, d), "L", "a", "b", 2.0, 4.0, 1.5) for d in (1, 2)]
+    paths = runs._paths(scratch)
+    runs._write_outputs(spark.createDataFrame(rows, day), paths)
+    # A late row without a length spoils the only mean distance of the first day; its trips stay.
+    late = [rows[0], ("X", dt.date(2020, 4, 1), "L", "a", "c", 2.0, 2.0, None)]
+    touched = spark.createDataFrame([("X", dt.date(2020, 4, 1))], "city string, date date")
+    runs._write_outputs(spark.createDataFrame(late, day), paths, touched)
+    got = {r["date"].day: tuple(r)[2:] for r in runs.summary(*runs.stored_outputs(spark, scratch)).collect()}
+    assert got == {1: (2, 6.0, 0), 2: (1, 4.0, 1)}

@@ -55,16 +55,26 @@ def _paths(out_dir: str) -> dict[str, str]:
             ("clean_adm", "clean_tiles", "quarantine", "trips", "distances", "_progress")}
 
 
-def _write_outputs(flows: DataFrame, paths: dict[str, str]) -> None:
-    write_partitioned(expansion.expanded_trips(flows), paths["trips"], ["city", "date"])
-    write_partitioned(expansion.mean_trip_distance(flows), paths["distances"], ["city", "date"])
+def _write_outputs(flows: DataFrame, paths: dict[str, str], touched: DataFrame | None = None) -> None:
+    """Replace the stored city-dates of both outputs.
+
+    A city-date of ``touched`` without rows is replaced by one row without names, since a write only
+    replaces partitions that it has rows for.
+    """
+    keys = ["city", "date"]
+    for name, rows in (("trips", expansion.expanded_trips(flows)), ("distances", expansion.mean_trip_distance(flows))):
+        if touched is not None:
+            emptied = touched.join(rows.select(*keys).distinct(), keys, "left_anti")
+            rows = rows.unionByName(emptied, allowMissingColumns=True)
+        write_partitioned(rows, paths[name], keys)
 
 
 def stored_outputs(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The stored trips and distances tables of a run folder."""
+    """The stored trips and distances tables of a run folder, without the marks of emptied city-dates."""
     p = _paths(out_dir)
-    return (read_partitioned(spark, p["trips"], schemas.TRIPS),
-            read_partitioned(spark, p["distances"], schemas.DISTANCES))
+    named = F.col("start_polygon_name").isNotNull()
+    return (read_partitioned(spark, p["trips"], schemas.TRIPS).where(named),
+            read_partitioned(spark, p["distances"], schemas.DISTANCES).where(named))
 
 
 def run_batch(data: MobilityData, out_dir: str, slot: str = MAIN_SLOT,
@@ -119,7 +129,7 @@ def refresh_step(data: MobilityData, out_dir: str, previous: datetime | None, cu
     admin = feeds.slot_rows(admin_clean, slot).join(keys, ["city", "date"], "left_semi")
     tiles = feeds.slot_rows(tiles_clean, slot).join(keys, ["city", "date"], "left_semi")
     flows = materialize(expansion.flows_from_feeds(admin, tiles, data.mobile))
-    _write_outputs(flows, p)
+    _write_outputs(flows, p, touched)
     rejected = feeds.quarantine_feed(admin_all.where(fresh), data.catalog).select(
         F.lit("adm").alias("feed"), "file_path", "date_time", "loaded_at", "reason"
     ).unionByName(feeds.quarantine_feed(tiles_all.where(fresh), data.catalog).select(
