@@ -81,6 +81,14 @@ def test_matrix_fit_two_origins_one_destination():
     assert np.allclose(got, [1.0, 2.0], rtol=1e-3)
 
 
+def test_matrix_fit_ends_by_proof():
+    # Both origins reach only the first destination with enough trips for one of them.
+    assert balancing.fit_matrix(np.array([0, 1, 1]), np.array([0, 0, 1]), np.array([1.0, 1.0, 8.0]), np.array([5.0, 5.0])) is None
+    # A nearly separate pair of cells needs thousands of rescalings.
+    slow = balancing.fit_matrix(np.array([0, 0, 1]), np.array([0, 1, 1]), np.array([5.0, 1e-4, 5.0]), np.array([5.0, 5.0001]))
+    assert slow is not None and np.allclose(np.bincount([0, 0, 1], weights=slow), [5.0, 5.0001], rtol=1.1e-3)
+
+
 def test_components_match_breadth_first_search(spark):
     od = spark.createDataFrame(
         [("X", dt.date(2020, 1, 1), a, b, t) for a, b, t in

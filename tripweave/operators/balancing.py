@@ -11,6 +11,7 @@ by the square of the city's district count, not by the trip volume.
 from __future__ import annotations
 
 import sys
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -26,33 +27,47 @@ START, END = "start_polygon_name", "end_polygon_name"
 OUTPUT_SCHEMA = "city string, date date, start_polygon_name string, end_polygon_name string, trips double"
 
 
+CHECK_EVERY = 16
+
+
+def _overfull(origin: np.ndarray, dest: np.ndarray, growth: np.ndarray, row_target: np.ndarray,
+              col_target: np.ndarray, tol: float) -> bool:
+    """Whether some origins need more trips than all their destinations together may take.
+
+    Such origins keep growing fastest while the matrix is rescaled, so sets of the fastest ones are tried.
+    """
+    order = np.argsort(-growth, kind="stable")
+    rank = np.empty(len(order), int)
+    rank[order] = np.arange(len(order))
+    reached = np.full(len(col_target), len(order) - 1)
+    np.minimum.at(reached, dest, rank[origin])
+    need = np.cumsum(row_target[order])
+    room = np.cumsum(np.bincount(reached, weights=col_target, minlength=len(order)))
+    return bool(np.any(need * (1 - tol) > room * (1 + tol)))
+
+
 def fit_matrix(origin: np.ndarray, dest: np.ndarray, trips: np.ndarray, row_target: np.ndarray,
-               tol: float = 1e-3, max_iter: int = 5000) -> np.ndarray | None:
-    """Scaled cell values ``a_o * b_d * trips`` meeting both margins within ``tol``, or None.
+               tol: float = 1e-3) -> np.ndarray | None:
+    """Scaled cell values ``a_o * b_d * trips`` meeting both margins within ``tol``, or None if none exist.
 
-    None when the fit does not reach ``tol`` within ``max_iter`` rounds or
-    stops changing first (no positive factors meet both margins).
+    Rescales until the margins fit or a set of origins proves that they can't.
     """
     n_o, n_d = int(origin.max()) + 1, int(dest.max()) + 1
-    col_now = np.bincount(dest, weights=trips, minlength=n_d)
-    col_target = col_now * (row_target.sum() / trips.sum())
-    a, b = np.ones(n_o), np.ones(n_d)
-    previous = None
-    for _ in range(max_iter):
-        rows = np.bincount(origin, weights=a[origin] * b[dest] * trips, minlength=n_o)
-        a = a * np.divide(row_target, rows, out=np.ones_like(rows), where=rows > 0)
-        cols = np.bincount(dest, weights=a[origin] * b[dest] * trips, minlength=n_d)
-        b = b * np.divide(col_target, cols, out=np.ones_like(cols), where=cols > 0)
-        fitted = a[origin] * b[dest] * trips
-        rows = np.bincount(origin, weights=fitted, minlength=n_o)
-        cols = np.bincount(dest, weights=fitted, minlength=n_d)
-        if (np.all(np.abs(rows - row_target) <= tol * np.abs(row_target))
-                and np.all(np.abs(cols - col_target) <= tol * np.abs(col_target))):
-            return fitted
-        if previous is not None and np.allclose(fitted, previous, rtol=1e-12, atol=0.0):
+    scale = row_target.sum() / trips.sum()
+    col_target = np.bincount(dest, weights=trips, minlength=n_d) * scale
+    fitted = trips * scale
+    for turn in count():
+        # Destinations are exact here. Half of what origins lack is made up, so both sides share the error.
+        growth = row_target / np.bincount(origin, weights=fitted, minlength=n_o)
+        shared = fitted * (2 * growth / (1 + growth))[origin]
+        errors = [np.abs(np.bincount(side, weights=shared, minlength=len(target)) / target - 1)
+                  for side, target in ((origin, row_target), (dest, col_target))]
+        if max(e.max() for e in errors) <= tol:
+            return shared
+        if turn % CHECK_EVERY == 0 and _overfull(origin, dest, growth, row_target, col_target, tol):
             return None
-        previous = fitted
-    return None
+        fitted = fitted * growth[origin]
+        fitted = fitted * (col_target / np.bincount(dest, weights=fitted, minlength=n_d))[dest]
 
 
 def _balance_group(pdf: pd.DataFrame) -> pd.DataFrame:
