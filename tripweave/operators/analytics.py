@@ -284,7 +284,9 @@ def tile_indicators(tiles: DataFrame, f1: DataFrame, f2: DataFrame) -> DataFrame
     """Expanded trips and mean length per origin tile and date (tile changes only)."""
     k = ["city", "snapshot", START]
     moved = tiles.where(F.col("start_quadkey") != F.col("end_quadkey"))
-    joined = moved.join(f1.select(*k, "population_factor"), k, "left").join(f2, k, "left")
+    # Both factors are joined first, so the large feed is looked up once and not dealt by district.
+    factors = f1.select(*k, "population_factor").join(f2.select(*k, "coverage_factor"), k, "left")
+    joined = moved.join(small_side(factors), k, "left")
     same = F.coalesce(F.col(START) == F.col(END), F.lit(False))
     w = F.coalesce(F.col("n_crisis"), F.lit(0.0)) * F.col("population_factor") * F.when(
         same, F.col("coverage_factor")
