@@ -17,10 +17,11 @@ from tripweave import schemas
 from tripweave.operators import expansion, population as pop
 from tripweave.plans.context import MAIN_SLOT, MobilityData
 from tripweave.session import run_folder
-from tripweave.sources import feeds
+from tripweave.sources import delivered, feeds
 from tripweave.sources.population import normalise_population, quarantine_population
 from tripweave.sources.shapes import validate_shapes
 from tripweave.sources.sinks import read_partitioned, write_partitioned
+from tripweave.sources.tables import read_city_catalog, table_path
 
 
 def _ingest(spark: SparkSession, tables_dir: str, feed: str, table: str) -> DataFrame:
@@ -44,6 +45,14 @@ def ingest_tile_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _ingest(spark, tables_dir, "tiles", "tile_moves").select(*schemas.CLEAN_TILE_COLUMNS)
 
 
+def import_feed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movement files as delivered, read by column name; files and lines that can't be used are quarantined with a reason."""
+    files, catalog = spark.read.parquet(table_path(tables_dir, "feed_files")), read_city_catalog(spark, tables_dir)
+    out = run_folder(spark, "import_feed_files")
+    delivered.rejected_feed_lines(files, catalog).write.parquet(os.path.join(out, "quarantine"))
+    return delivered.import_feed_files(files, catalog)
+
+
 def ingest_population_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Long population table ``country, layer, longitude, latitude, value``, written by country and layer."""
     data = MobilityData.shared(spark, tables_dir)

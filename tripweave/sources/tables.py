@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripweave import schemas
+from tripweave.sources.delivered import file_lines, finite_number, named_field
 
 
 def table_path(root: str, name: str) -> str:
@@ -52,29 +53,20 @@ def read_feed_csv(spark: SparkSession, root: str, feed: str, slot: str | None =
     only the files of that daily snapshot are listed, by a glob on the file
     name, so the others are never opened. ``file_path`` is the path relative
     to ``root`` and ``loaded_at`` the file's modification time, so the result
-    has the raw table's columns and feeds the same cleaning step.
+    has the raw table's columns and feeds the same cleaning step. Columns are
+    found by their header names; blank names stay empty text, and text that is
+    no number gives a null count or length.
     """
     schema = schemas.ADMIN_MOVES if feed == "adm" else schemas.TILE_MOVES
-    csv_schema = [f for f in schema.fields if f.name not in ("file_path", "loaded_at")]
-    if feed == "adm":
-        csv_schema = [T.StructField("GEOMETRY", T.StringType())] + [f for f in csv_schema if f.name != "geometry"]
     name_glob = "*.csv" if slot is None else f"*_{slot}.csv"
-    df = (
-        spark.read.schema(T.StructType(csv_schema)).option("header", True).option("enforceSchema", False)
-        .option("nullValue", "").option("escape", '"').csv(os.path.join(root, "*", feed, name_glob))
-    )
-    if feed == "adm":
-        df = df.withColumnRenamed("GEOMETRY", "geometry")
+    files = spark.read.format("binaryFile").load(os.path.join(root, "*", feed, name_glob))
     prefix = _path_part(root).rstrip("/") + "/"
-    full = F.regexp_replace(F.col("_metadata.file_path"), URI_PREFIX, "")
-    # A blank name is a name: rows with an unknown destination count as trips.
-    names = {c: F.coalesce(c, F.lit("")) for c in ("start_polygon_name", "end_polygon_name")}
-    return df.withColumns(names).select(
-        *[c.name for c in schema.fields if c.name not in ("file_path", "loaded_at")],
-        F.when(full.startswith(prefix), F.substring(full, len(prefix) + 1, 1 << 20))
-        .otherwise(full).alias("file_path"),
-        F.col("_metadata.file_modification_time").alias("loaded_at"),
-    ).select(*[c.name for c in schema.fields])
+    full = F.regexp_replace("path", URI_PREFIX, "")
+    relative = F.when(full.startswith(prefix), F.substring(full, len(prefix) + 1, 1 << 20)).otherwise(full)
+    placed = files.select(relative.alias("file_path"), F.col("modificationTime").alias("loaded_at"), "content")
+    texts = {c: named_field("GEOMETRY" if c == "geometry" else c) for c in schema.fieldNames() if c not in ("file_path", "loaded_at")}
+    values = {c: finite_number(text) if c in ("length_km", "n_crisis") else text for c, text in texts.items()}
+    return file_lines(placed, ["file_path", "loaded_at"]).withColumns(values).select(*schema.fieldNames())
 
 
 def read_population_csv(spark: SparkSession, root: str) -> DataFrame:
