@@ -174,6 +174,15 @@ def test_recurring_lines_go_and_own_lines_stay(spark):
     assert got[10].text == ""
 
 
+def test_codes_with_letters_are_variable_fields(spark):
+    # Made-up session codes.
+    codes = [f"{zlib.crc32(str(i).encode()):08x}" for i in range(60)]
+    codes = [c for c in codes if re.search("[0-9]", c)]
+    rows = [(i, f"Session {c} has expired\nRequest {c} was served by the second machine of this group") for i, c in enumerate(codes)]
+    got = {r.doc_id: r.text for r in templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: text if i == 0 else "" for i, text in rows}
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(3)
     rows = [(i, sentence(rng, 60) + (" grumblefoo" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(400)]
