@@ -183,6 +183,12 @@ def test_codes_with_letters_are_variable_fields(spark):
     assert got == {i: text if i == 0 else "" for i, text in rows}
 
 
+def test_rows_of_figures_recur_only_with_equal_figures(spark):
+    rows = [(i, "\n".join([" ".join(str(1000 * i + 10 * k + j) for j in range(9)) for k in range(3)] + [f"{i} {i + 1}", "7 7 7 7 7 7 7 7 7"])) for i in range(12)]
+    got = {r.doc_id: r.text for r in templates.keep_own_text(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: text if i == 0 else text.rsplit("\n", 1)[0] for i, text in rows}
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(3)
     rows = [(i, sentence(rng, 60) + (" grumblefoo" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(400)]
