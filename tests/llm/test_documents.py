@@ -189,6 +189,16 @@ def test_rows_of_figures_recur_only_with_equal_figures(spark):
     assert got == {i: text if i == 0 else text.rsplit("\n", 1)[0] for i, text in rows}
 
 
+def test_several_templates_beside_unrelated_lines_with_the_same_beginning(spark):
+    rng = random.Random(8)
+    notices = ["This is the notice that {} added for readers of all these pages", "This is the licence under which {} lets anyone copy the whole work"]
+    names = [sentence(rng, 1) + "x" * i for i in range(5)]
+    varied = [(100 * k + i, notice.format(name)) for k, notice in enumerate(notices, 1) for i, name in enumerate(names)]
+    unrelated = [(i, f"This is the {sentence(rng, 10)}") for i in range(60)]
+    got = {r.doc_id: r.text for r in templates.drop_recurring_lines(spark.createDataFrame(varied + unrelated, "doc_id long, text string")).collect()}
+    assert got == dict(unrelated) | {i: text if i % 100 == 0 else "" for i, text in varied}
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(3)
     rows = [(i, sentence(rng, 60) + (" grumblefoo" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(400)]
