@@ -199,6 +199,18 @@ def test_several_templates_beside_unrelated_lines_with_the_same_beginning(spark)
     assert got == dict(unrelated) | {i: text if i % 100 == 0 else "" for i, text in varied}
 
 
+def test_copied_passages_inside_other_paragraphs_go(spark):
+    rng = random.Random(9)
+    own = [[sentence(rng, 12) + "." for _ in range(3)] for _ in range(6)]
+    passage = "The river rose quickly in the night. Nobody slept. All boats were tied to the old stone bridge."
+    inserted = passage.replace("The river rose", "Then the wide river rose").replace("old stone", "very old stone")
+    short = "Bread and salt.\nA cup of tea.\nTwo red apples."
+    rows = [(0, f"{own[0][0]} {passage} {own[0][1]}\n{short}"), (1, f"{passage} {own[1][0]}"), (2, f"{own[2][0]} {own[2][1]} {passage}\n{own[2][2]}"),
+            (3, f"{own[3][0]}\n{short}\n{own[3][1]}"), (4, f"{own[4][0]} {inserted} {own[4][1]}"), (5, f"{own[5][0]} Nobody slept. {own[5][1]}\nTwo red apples.")]
+    got = {r.doc_id: r.text for r in templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {0: rows[0][1], 1: own[1][0], 2: f"{own[2][0]} {own[2][1]}\n{own[2][2]}", 3: f"{own[3][0]}\n{own[3][1]}", 4: f"{own[4][0]} {own[4][1]}", 5: rows[5][1]}
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(3)
     rows = [(i, sentence(rng, 60) + (" grumblefoo" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(400)]
