@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 import os
 import random
 import re
@@ -164,6 +165,18 @@ def test_rebalancing_moves_few_slots():
     assert new.version == 2 and 70 <= len(moved) <= 80 and {new.shard_of[s] for s in moved} == {4}
 
 
+def test_signatures_hardly_ever_rule_out_a_pair_at_the_threshold():
+    chance, lost = {0: 1.0}, 0.0
+    for fewest in minhash.least_matches(0.75, minhash.BANDS * minhash.ROWS, minhash.BATCH, minhash.MISS):
+        after = Counter()
+        for m, p in chance.items():
+            for k in range(minhash.BATCH + 1):
+                after[m + k] += p * math.comb(minhash.BATCH, k) * 0.75**k * 0.25 ** (minhash.BATCH - k)
+        lost += sum(p for m, p in after.items() if m < fewest)
+        chance = {m: p for m, p in after.items() if m >= fewest}
+    assert lost < 2e-6
+
+
 def test_recurring_lines_go_and_own_lines_stay(spark):
     notice = "This notice number {} was added by the publisher of all these pages"
     rng = random.Random(6)

@@ -33,7 +33,7 @@ from tripweave.llm.hashing import U
 WORDS = 5
 BANDS, ROWS = 32, 4
 BATCH = 16
-MISS = 1e-5
+MISS = 1e-7
 BITS = 4
 COARSE = [f"c{i}" for i in range(BANDS * ROWS * BITS // 64)]
 PARITY = [f"p{i}" for i in range(8)]
