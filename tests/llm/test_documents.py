@@ -116,6 +116,15 @@ def test_best_fit_keeps_every_capacity(rule):
         assert own.sum() <= 100 and len(own) <= 3 and (own**2).sum() <= 10_000
 
 
+def test_attention_can_limit_sequences(spark):
+    rng = random.Random(4)
+    sizes = spark.createDataFrame([(i, 0, rng.randint(1, 300)) for i in range(400)], "doc_id long, piece int, length long")
+    packed = packing.pack(sizes, attention=300**2).groupBy("sequence_id").agg(F.sum("length").alias("n"), F.sum(F.col("length") ** 2).alias("cost")).collect()
+    assert all(r.n <= 1024 and r.cost <= 300**2 for r in packed) and max(r.cost for r in packed) > 0.9 * 300**2
+    with pytest.raises(ValueError):
+        packing.pack(sizes, attention=200**2)
+
+
 @pytest.mark.parametrize("text", ["a<|endoftext|> b", "a  b", "x \n\n y   z", "end ", " start", "it's\x85we'Re \x1c q", "é  c"])
 def test_ids_equal_those_of_the_tokenizer(text):
     from tripweave.llm.tokens import encoder

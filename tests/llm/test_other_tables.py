@@ -46,6 +46,13 @@ def test_archives_round_trip(spark, scratch):
             assert gzip.decompress(file.read(row.length)).startswith(b"WARC/1.1")
 
 
+def test_archives_of_repeated_tasks_do_not_count(spark, scratch):
+    pages = spark.createDataFrame([(1, "http://a/", "one"), (2, "http://b/", "two")], "page_id long, url string, html string")
+    first = warc.archive_pages(pages, scratch)
+    again = warc.archive_pages(pages, scratch)  # leaves further files in the same folder, as a repeated task does
+    assert first.count() == again.count() == 2
+
+
 def test_tool_calls_link_order_and_validate(spark):
     def calls(*found: dict) -> str:
         return json.dumps({"tool_calls": list(found)})

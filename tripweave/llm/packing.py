@@ -52,7 +52,7 @@ def pieces(docs: DataFrame, tokenizer: str, tokens: int = TOKENS, end: int = END
                     rows += [(doc_id, i, a, b - a, ids[4 * a : 4 * b]) for i, (a, b) in enumerate(zip(edges, edges[1:], strict=False))]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["doc_id", "piece", "start", "length", "ids"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(cut, "doc_id long, piece long, start long, length long, ids binary")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(cut, "doc_id long, piece long, start long, length long, ids binary").withColumn("piece", F.col("piece").cast("int"))
 
 
 def best_fit(lengths: np.ndarray, capacities: tuple[int, int, int], rule: str = "norm", weights: tuple[float, ...] = WEIGHTS) -> np.ndarray:
@@ -88,10 +88,12 @@ def pack(sizes: DataFrame, tokens: int = TOKENS, documents: int = TOKENS, attent
          group_pieces: int = GROUP_PIECES) -> DataFrame:
     """``sequence_id`` and ``offset`` for every row of ``doc_id, piece, length`` (other columns stay).
 
-    Capacities must hold any single piece. Sequence ids are unique, not consecutive.
+    The cost of attention is the square of a piece's length. A smaller ``attention`` capacity needs pieces cut to at most its square root.
+    Sequence ids are unique, not consecutive.
     """
-    if attention < tokens**2 or documents < 1:
-        raise ValueError("a full piece must fit into an empty sequence")
+    longest = sizes.agg(F.max("length")).first()[0] or 0
+    if longest > tokens or longest**2 > attention or documents < 1:
+        raise ValueError("the longest piece must fit into an empty sequence")
     full = sizes.where(F.col("length") == tokens)
     part = sizes.where(F.col("length") < tokens)
     groups = max(1, math.ceil(part.count() / group_pieces))

@@ -251,8 +251,9 @@ def archive_pages(pages: DataFrame, folder: str, smallest: int = 0) -> DataFrame
     again = stored(repeats(pages, smallest), "warc-repeats")
     marked = pages.select("page_id", "url", "html").join(broadcast_ids(again), "page_id", "left")
     whole = stored(write_monolithic(marked, f"{folder}/monolithic"), "warc-written")
-    stored(normalise(whole.repartition(max(1, whole.count())), f"{folder}/records"), "warc-indexes")
-    return read_index(pages.sparkSession, f"{folder}/records")
+    finished = stored(normalise(whole.repartition(max(1, whole.count())), f"{folder}/records"), "warc-indexes")
+    # A task that ran twice left files of its own; only those that finished tasks returned count.
+    return read_index(pages.sparkSession, f"{folder}/records").join(F.broadcast(finished.select(F.regexp_replace("index", r"\.idx$", "").alias("archive"))), "archive", "left_semi")
 
 
 def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
