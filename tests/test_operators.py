@@ -6,6 +6,8 @@ import datetime as dt
 import os
 from collections import defaultdict
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -126,3 +128,20 @@ def test_tile_transitions_pair_adjacent_windows_only(spark):
     got = pings.tile_transitions(pings.dominant_tile(pings.ping_quadkeys(df))).collect()
     snaps = sorted((r["person_id"], r["snapshot"], r["start_quadkey"] == r["end_quadkey"]) for r in got)
     assert snaps == [(1, dt.datetime(2020, 3, 2, 8), False), (2, dt.datetime(2020, 3, 3, 0), True)]
+
+
+def test_balancing_ends_for_destinations_that_need_too_much():
+    # Two separate district pairs; the first one's destination needs twice what its origin has.
+    assert balancing.fit_matrix(np.array([0, 1]), np.array([0, 1]), np.array([20.0, 99_990.0]), np.array([10.0, 100_000.0])) is None
+
+
+def test_balancing_always_ends():
+    rng, start = np.random.default_rng(0), time.monotonic()
+    for _ in range(1000):
+        n, m = rng.integers(2, 14, 2)
+        origin, dest = (np.unique(x, return_inverse=True)[1] for x in np.divmod(np.flatnonzero(rng.random(n * m) < rng.uniform(0.2, 0.6)), m))
+        if len(origin):
+            trips, needs = np.exp(rng.normal(0, 3, len(origin))), np.exp(rng.normal(0, rng.choice([0.1, 2]), origin.max() + 1))
+            fitted = balancing.fit_matrix(origin, dest, trips, needs)
+            assert fitted is None or np.allclose(np.bincount(origin, fitted), needs, rtol=1.001e-3)
+            assert time.monotonic() - start < 60

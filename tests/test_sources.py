@@ -101,4 +101,4 @@ def test_feed_files_are_read_by_column_name(spark):
         ("d1/alf/tiles/a_alf_2020_03_02_0800.csv", "tiles", day, " A", "B", 2.0, None, None, "01", "03"),
     }
     rejected = sorted((r["path"][:6], r["reason"]) for r in delivered.rejected_feed_lines(files, catalog).collect())
-    assert rejected == [("d1/alf", "unparsed_date_time")] + 2 * [("d1/zzz", "unknown_city_folder")] + 2 * [("d3/alf", "missing_columns")]
+    assert rejected == [("d1/alf", "unparsed_date_time")] + 2 * [("d1/zzz", "unknown_city_folder")] + 2 * [("d3/alf", "missing_columns")] + [("d4/alf", "missing_columns"), ("d5/alf", "missing_columns")]

@@ -30,27 +30,25 @@ OUTPUT_SCHEMA = "city string, date date, start_polygon_name string, end_polygon_
 CHECK_EVERY = 16
 
 
-def _overfull(origin: np.ndarray, dest: np.ndarray, growth: np.ndarray, row_target: np.ndarray,
-              col_target: np.ndarray, tol: float) -> bool:
-    """Whether some origins need more trips than all their destinations together may take.
+def _overfull(side: np.ndarray, other: np.ndarray, growth: np.ndarray, needs: np.ndarray, room: np.ndarray, tol: float) -> bool:
+    """Whether some districts of one side need more trips than all their partners together may have.
 
-    Such origins keep growing fastest while the matrix is rescaled, so sets of the fastest ones are tried.
+    Such districts keep growing fastest while the matrix is rescaled, so sets of the fastest ones are tried.
     """
     order = np.argsort(-growth, kind="stable")
     rank = np.empty(len(order), int)
     rank[order] = np.arange(len(order))
-    reached = np.full(len(col_target), len(order) - 1)
-    np.minimum.at(reached, dest, rank[origin])
-    need = np.cumsum(row_target[order])
-    room = np.cumsum(np.bincount(reached, weights=col_target, minlength=len(order)))
-    return bool(np.any(need * (1 - tol) > room * (1 + tol)))
+    reached = np.full(len(room), len(order) - 1)
+    np.minimum.at(reached, other, rank[side])
+    within = np.cumsum(np.bincount(reached, weights=room, minlength=len(order)))
+    return bool(np.any(np.cumsum(needs[order]) * (1 - tol) > within * (1 + tol)))
 
 
 def fit_matrix(origin: np.ndarray, dest: np.ndarray, trips: np.ndarray, row_target: np.ndarray,
                tol: float = 1e-3) -> np.ndarray | None:
     """Scaled cell values ``a_o * b_d * trips`` meeting both margins within ``tol``, or None if none exist.
 
-    Rescales until the margins fit or a set of origins proves that they can't.
+    Rescales until the margins fit, or a set of origins or of destinations proves that they can't.
     """
     n_o, n_d = int(origin.max()) + 1, int(dest.max()) + 1
     scale = row_target.sum() / trips.sum()
@@ -64,10 +62,11 @@ def fit_matrix(origin: np.ndarray, dest: np.ndarray, trips: np.ndarray, row_targ
                   for side, target in ((origin, row_target), (dest, col_target))]
         if max(e.max() for e in errors) <= tol:
             return shared
-        if turn % CHECK_EVERY == 0 and _overfull(origin, dest, growth, row_target, col_target, tol):
-            return None
         fitted = fitted * growth[origin]
-        fitted = fitted * (col_target / np.bincount(dest, weights=fitted, minlength=n_d))[dest]
+        arrivals = col_target / np.bincount(dest, weights=fitted, minlength=n_d)
+        if turn % CHECK_EVERY == 0 and (_overfull(origin, dest, growth, row_target, col_target, tol) or _overfull(dest, origin, arrivals, col_target, row_target, tol)):
+            return None
+        fitted = fitted * arrivals[dest]
 
 
 def _balance_group(pdf: pd.DataFrame) -> pd.DataFrame:

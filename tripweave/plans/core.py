@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from tripweave import schemas
 from tripweave.operators import expansion, population as pop
 from tripweave.plans.context import MAIN_SLOT, MobilityData
-from tripweave.session import run_folder
-from tripweave.sources import delivered, feeds
+from tripweave.session import materialize, run_folder
+from tripweave.sources import boundaries, delivered, feeds
 from tripweave.sources.population import normalise_population, quarantine_population
 from tripweave.sources.shapes import validate_shapes
 from tripweave.sources.sinks import read_partitioned, write_partitioned
@@ -53,6 +53,13 @@ def import_feed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delivered.import_feed_files(files, catalog)
 
 
+def import_boundary_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """District polygons from delivered shapefiles; incomplete or projected sets are quarantined with a reason."""
+    records = materialize(boundaries.boundary_records(spark.read.parquet(table_path(tables_dir, "boundary_files"))))
+    boundaries.rejected_sets(records).write.parquet(os.path.join(run_folder(spark, "import_boundary_files"), "quarantine"))
+    return boundaries.catalogued_boundaries(records, read_city_catalog(spark, tables_dir))
+
+
 def ingest_population_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Long population table ``country, layer, longitude, latitude, value``, written by country and layer."""
     data = MobilityData.shared(spark, tables_dir)

@@ -2,7 +2,7 @@
 
 * ``run_batch`` cleans both feeds (rejects to a quarantine table), computes
   district population, trips and mean distances for one slot, and replaces
-  only the (city, date) partitions it produces.
+  only the (city, date) partitions it produces, all at one moment.
 * ``refresh`` applies a series of cut times on ``loaded_at``: each step
   recomputes only the (city, date) partitions that received rows since the
   previous committed cut and then appends the cut to a progress table. A
@@ -25,8 +25,11 @@ from pyspark.sql import types as T
 from tripweave import schemas
 from tripweave.operators import expansion
 from tripweave.plans.context import MAIN_SLOT, MobilityData
+from tripweave.operators.population import mobile_population
 from tripweave.session import materialize, run_folder
-from tripweave.sources import feeds
+from tripweave.sources import boundaries, delivered, feeds, tables, versions
+from tripweave.sources.population import normalise_population
+from tripweave.sources.shapes import catalogued_shapes
 from tripweave.sources.sinks import read_partitioned, small_side, write_partitioned
 
 SUMMARY_COLUMNS = ["city", "date", "trip_rows", "total_trips", "distance_rows"]
@@ -52,29 +55,18 @@ def summary(trips: DataFrame, distances: DataFrame) -> DataFrame:
 
 def _paths(out_dir: str) -> dict[str, str]:
     return {k: os.path.join(out_dir, k) for k in
-            ("clean_adm", "clean_tiles", "quarantine", "trips", "distances", "_progress")}
+            ("clean_adm", "clean_tiles", "quarantine", "_progress")}
 
 
-def _write_outputs(flows: DataFrame, paths: dict[str, str], touched: DataFrame | None = None) -> None:
-    """Replace the stored city-dates of both outputs.
-
-    A city-date of ``touched`` without rows is replaced by one row without names, since a write only
-    replaces partitions that it has rows for.
-    """
-    keys = ["city", "date"]
-    for name, rows in (("trips", expansion.expanded_trips(flows)), ("distances", expansion.mean_trip_distance(flows))):
-        if touched is not None:
-            emptied = touched.join(rows.select(*keys).distinct(), keys, "left_anti")
-            rows = rows.unionByName(emptied, allowMissingColumns=True)
-        write_partitioned(rows, paths[name], keys)
+def _write_outputs(flows: DataFrame, out_dir: str, touched: DataFrame | None = None) -> None:
+    """Replace the stored city-dates of both outputs at one moment; those of ``touched`` also where no rows are left."""
+    outputs = {"trips": expansion.expanded_trips(flows), "distances": expansion.mean_trip_distance(flows)}
+    versions.publish(flows.sparkSession, out_dir, outputs, touched)
 
 
 def stored_outputs(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The stored trips and distances tables of a run folder, without the marks of emptied city-dates."""
-    p = _paths(out_dir)
-    named = F.col("start_polygon_name").isNotNull()
-    return (read_partitioned(spark, p["trips"], schemas.TRIPS).where(named),
-            read_partitioned(spark, p["distances"], schemas.DISTANCES).where(named))
+    """The stored trips and distances tables of a run folder."""
+    return versions.current(spark, out_dir, "trips", schemas.TRIPS), versions.current(spark, out_dir, "distances", schemas.DISTANCES)
 
 
 def run_batch(data: MobilityData, out_dir: str, slot: str = MAIN_SLOT,
@@ -95,7 +87,7 @@ def run_batch(data: MobilityData, out_dir: str, slot: str = MAIN_SLOT,
     admin = feeds.slot_rows(read_partitioned(spark, p["clean_adm"], schemas.CLEAN_ADMIN), slot)
     tiles = feeds.slot_rows(read_partitioned(spark, p["clean_tiles"], schemas.CLEAN_TILES), slot)
     flows = materialize(expansion.flows_from_feeds(admin, tiles, data.mobile))
-    _write_outputs(flows, p)
+    _write_outputs(flows, out_dir)
     return summary(expansion.expanded_trips(flows), expansion.mean_trip_distance(flows))
 
 
@@ -129,7 +121,7 @@ def refresh_step(data: MobilityData, out_dir: str, previous: datetime | None, cu
     admin = feeds.slot_rows(admin_clean, slot).join(keys, ["city", "date"], "left_semi")
     tiles = feeds.slot_rows(tiles_clean, slot).join(keys, ["city", "date"], "left_semi")
     flows = materialize(expansion.flows_from_feeds(admin, tiles, data.mobile))
-    _write_outputs(flows, p, touched)
+    _write_outputs(flows, out_dir, touched)
     rejected = feeds.quarantine_feed(admin_all.where(fresh), data.catalog).select(
         F.lit("adm").alias("feed"), "file_path", "date_time", "loaded_at", "reason"
     ).unionByName(feeds.quarantine_feed(tiles_all.where(fresh), data.catalog).select(
@@ -159,10 +151,40 @@ def refresh(data: MobilityData, out_dir: str, cuts: list[datetime], slot: str =
     return summary(trips, distances)
 
 
-def merge_trips(spark: SparkSession, stored_path: str, new_trips: DataFrame) -> DataFrame:
-    """Replace the (city, date) partitions of the stored trips covered by ``new_trips``."""
-    write_partitioned(new_trips.select(*schemas.TRIPS_COLUMNS), stored_path, ["city", "date"])
-    return read_partitioned(spark, stored_path, schemas.TRIPS)
+def merge_trips(spark: SparkSession, out_dir: str, new_trips: DataFrame) -> DataFrame:
+    """Replace the city-dates of the stored trips that ``new_trips`` covers, all at one moment; returns the trips then stored."""
+    versions.publish(spark, out_dir, {"trips": new_trips.select(*schemas.TRIPS_COLUMNS)})
+    return stored_outputs(spark, out_dir)[0]
+
+
+def run_delivered(files: DataFrame, boundary_files: DataFrame, population: DataFrame, catalog: DataFrame, out_dir: str, slot: str = MAIN_SLOT) -> DataFrame:
+    """Both outputs from files as delivered (``path, content``) and normalised population points; returns the stored trips.
+
+    All deliveries are parsed once into one table and then keyed by city and snapshot, so it doesn't matter how a snapshot's rows are split
+    over files. Unusable files, lines and boundary sets go to ``quarantine`` tables and never stop the run.
+    """
+    spark = files.sparkSession
+    lines_path, bad_sets = os.path.join(out_dir, "lines"), os.path.join(out_dir, "quarantine", "boundary_sets")
+    lines = delivered.typed_lines(files, catalog)
+    # A slot that no file name states would name no folder.
+    lines.withColumn("usable", F.col("reason").isNull()).withColumn("slot", F.coalesce("slot", F.lit("none"))).write.partitionBy("usable", "feed", "slot").parquet(lines_path)
+    stored = spark.read.schema(T.StructType([*lines.schema.fields, T.StructField("usable", T.BooleanType())])).parquet(lines_path)
+    stored.where("not usable").select("path", "line", "reason").write.parquet(os.path.join(out_dir, "quarantine", "feed_lines"))
+    records = materialize(boundaries.boundary_records(boundary_files))
+    boundaries.rejected_sets(records).write.parquet(bad_sets)
+    districts = boundaries.catalogued_boundaries(records, catalog).withColumn("region_id", F.xxhash64("stem", "record")).drop("stem", "record")
+    mobile = materialize(mobile_population(population, materialize(catalogued_shapes(districts, catalog))))
+    admin, tiles = (stored.where(F.col("usable") & (F.col("feed") == feed) & (F.col("slot") == slot)) for feed in ("adm", "tiles"))
+    flows = materialize(expansion.flows_from_feeds(admin, tiles, mobile))
+    _write_outputs(flows, out_dir)
+    return stored_outputs(spark, out_dir)[0]
+
+
+def mobility_run_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole run from delivered boundary and movement files; returns the expanded trips, with the mean distances written beside them."""
+    files, shapes = (spark.read.parquet(tables.table_path(tables_dir, name)) for name in ("feed_files", "boundary_files"))
+    population = normalise_population(tables.read_table(spark, tables_dir, "population_points"))
+    return run_delivered(files, shapes, population, tables.read_city_catalog(spark, tables_dir), run_folder(spark, "mobility_run_from_files"))
 
 
 def loaded_at_cuts(data: MobilityData, n: int = 4) -> list[datetime]:
@@ -189,13 +211,13 @@ def merge_trip_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored trips from rows loaded by the middle of the span, merged with trips over all rows."""
     data = MobilityData.shared(spark, tables_dir)
     cut = loaded_at_cuts(data, 2)[0]
-    path = os.path.join(run_folder(spark, "merge_trip_partitions"), "trips")
+    out = run_folder(spark, "merge_trip_partitions")
     early_admin = feeds.clean_feed(data.raw("admin_moves").where(F.col("loaded_at") <= F.lit(cut)), data.catalog, "adm")
     early_tiles = feeds.clean_feed(data.raw("tile_moves").where(F.col("loaded_at") <= F.lit(cut)), data.catalog, "tiles")
     stored = expansion.expanded_trips(expansion.flows_from_feeds(
         feeds.slot_rows(early_admin, MAIN_SLOT), feeds.slot_rows(early_tiles, MAIN_SLOT), data.mobile))
-    write_partitioned(stored, path, ["city", "date"])
-    return merge_trips(spark, path, data.trips())
+    merge_trips(spark, out, stored)
+    return merge_trips(spark, out, data.trips())
 
 
 def publish_dashboard_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -35,11 +35,13 @@ def csv_fields(line: Column) -> Column:
 
 
 def file_lines(files: DataFrame, keep: list[str]) -> DataFrame:
-    """Every data line of files with ``content``: the ``keep`` columns, ``header``, ``line`` and its ``fields``."""
-    lines = files.select(*keep, F.split(F.col("content").cast("string"), "\r?\n").alias("lines"))
-    header = csv_fields(F.get("lines", F.lit(0))).alias("header")
-    data = lines.select(*keep, header, F.explode(F.slice("lines", F.lit(2), F.size("lines"))).alias("line"))
-    return data.where(F.col("line") != "").withColumn("fields", csv_fields(F.col("line")))
+    """Every data line of files with ``content``: the ``keep`` columns, ``header``, ``line`` and its ``fields``.
+
+    A file without data lines gives one row without a ``line``.
+    """
+    lines = files.select(*keep, F.split(F.coalesce(F.col("content").cast("string"), F.lit("")), "\r?\n").alias("lines"))
+    data = F.filter(F.slice("lines", F.lit(2), F.size("lines")), lambda x: x != "")
+    return lines.select(*keep, csv_fields(F.get("lines", F.lit(0))).alias("header"), F.explode_outer(data).alias("line")).withColumn("fields", csv_fields(F.col("line")))
 
 
 def named_field(name: str) -> Column:
@@ -54,35 +56,37 @@ def finite_number(text: Column) -> Column:
     return F.when(F.abs(value) < float("inf"), value)
 
 
-def _tagged(files: DataFrame, catalog: DataFrame) -> DataFrame:
-    placed = files.select("path", "content", F.regexp_extract("path", FOLDERS, 1).alias("abrev"),
-                          F.regexp_extract("path", FOLDERS, 2).alias("feed"))
+def typed_lines(files: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every line of both feeds' files (``path, content``) with its typed columns, and a ``reason`` if it can't be used.
+
+    Only lines with a reason keep their text in ``line``. An unusable file without lines gives one row. Text keeps its exact characters;
+    only ``NA`` becomes null. Equal lines each give a row.
+    """
+    placed = files.select("path", "content", F.regexp_extract("path", FOLDERS, 1).alias("abrev"), F.regexp_extract("path", FOLDERS, 2).alias("feed"))
     cities = catalog.select("abrev", "city").dropDuplicates(["abrev"])
     lines = file_lines(placed.join(small_side(cities), "abrev", "left"), ["path", "feed", "city"])
     needed = {feed: F.array(*map(F.lit, SHARED + own)) for feed, own in OWN.items()}
     missing = F.array_except(F.when(F.col("feed") == "adm", needed["adm"]).otherwise(needed["tiles"]), "header")
-    rows = lines.withColumn("snapshot", parse_snapshot(named_field("date_time")))
-    return rows.withColumn("reason", F.when(F.col("city").isNull(), UNKNOWN_CITY).when(F.size(missing) > 0, MISSING_COLUMNS)
-                           .when(F.col("snapshot").isNull(), BAD_DATE_TIME))
-
+    reason = F.when(F.col("city").isNull(), UNKNOWN_CITY).when(F.size(missing) > 0, MISSING_COLUMNS).when(F.col("line").isNotNull() & F.col("snapshot").isNull(), BAD_DATE_TIME)
 
-def import_feed_files(files: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One row per usable line of both feeds' files (``path, content``).
-
-    Text keeps its exact characters; only ``NA`` becomes null. Equal lines each give a row.
-    """
     def text(name: str, feed: str | None = None) -> Column:
         value = na_text_to_null(named_field(name))
         return (F.when(F.col("feed") == feed, value) if feed else value).alias(name.lower())
 
-    return _tagged(files, catalog).where("reason is null").select(
+    rows = lines.withColumn("snapshot", parse_snapshot(named_field("date_time"))).withColumn("reason", reason)
+    return rows.where("line is not null or reason is not null").select(
         "path", "feed", "city", file_slot(F.col("path")).alias("slot"), "snapshot", utc_date(F.col("snapshot")).alias("date"),
         text("start_polygon_name"), text("end_polygon_name"),
         *[finite_number(named_field(c)).alias(c) for c in ("length_km", "n_crisis")],
-        text("GEOMETRY", "adm"), text("start_quadkey", "tiles"), text("end_quadkey", "tiles"),
+        text("GEOMETRY", "adm"), text("start_quadkey", "tiles"), text("end_quadkey", "tiles"), "reason", F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
     )
 
 
+def import_feed_files(files: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One row per usable line of both feeds' files (``path, content``)."""
+    return typed_lines(files, catalog).where("reason is null").drop("reason", "line")
+
+
 def rejected_feed_lines(files: DataFrame, catalog: DataFrame) -> DataFrame:
     """``path, line, reason`` of every line that the import leaves out, all lines of an unusable file included."""
-    return _tagged(files, catalog).where("reason is not null").select("path", "line", "reason")
+    return typed_lines(files, catalog).where("reason is not null").select("path", "line", "reason")

@@ -66,7 +66,7 @@ def read_feed_csv(spark: SparkSession, root: str, feed: str, slot: str | None =
     placed = files.select(relative.alias("file_path"), F.col("modificationTime").alias("loaded_at"), "content")
     texts = {c: named_field("GEOMETRY" if c == "geometry" else c) for c in schema.fieldNames() if c not in ("file_path", "loaded_at")}
     values = {c: finite_number(text) if c in ("length_km", "n_crisis") else text for c, text in texts.items()}
-    return file_lines(placed, ["file_path", "loaded_at"]).withColumns(values).select(*schema.fieldNames())
+    return file_lines(placed, ["file_path", "loaded_at"]).where("line is not null").withColumns(values).select(*schema.fieldNames())
 
 
 def read_population_csv(spark: SparkSession, root: str) -> DataFrame:
