@@ -71,3 +71,19 @@ def test_tool_calls_link_order_and_validate(spark):
     assert got[2, "a"].problems == ["unknown tool none", "no result"] and got[2, "c"].problems == ["missing parameter q", "no result"]
     assert got[1, "a"].json == '{"arguments":{"q":5},"id":"a","name":"find","result":{"x":[2],"y":1}}'
     assert got[1, "b"].json.startswith('{"arguments":{"q":"é","z":1}')
+
+
+def test_levels_of_a_long_chain_and_of_random_needs(spark):
+    rng = np.random.default_rng(3)
+    after = {(1, f"c{i}"): [f"c{i - 1}"] if i else None for i in range(1000)}
+    after |= {(2, f"r{i}"): [f"r{j}" for j in rng.integers(0, max(i, 1), 3) if j < i] + ["absent"] for i in range(150)}
+    after |= {(3, "a"): ["b"], (3, "b"): ["c"], (3, "c"): ["b"], (3, "d"): [None, "e"], (3, "e"): [], (4, "self"): ["self"]}
+    want: dict[tuple, int] = {}
+    for key, own in after.items():  # needs come first, except in circles
+        if key[0] < 3:
+            want[key] = max([want[key[0], n] + 1 for n in own or [] if n != "absent"], default=0)
+    want |= {(3, "d"): 1, (3, "e"): 0}
+    calls = spark.createDataFrame([(*key, own) for key, own in after.items()], "conv_id long, call_id string, after array<string>")
+    got = [tuple(r) for r in tool_calls.levels(calls).collect()]
+    assert len(got) == len(want) and {r[:2]: r[2] for r in got} == want
+    assert tool_calls.levels(calls.limit(0)).count() == 0

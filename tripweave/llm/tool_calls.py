@@ -6,7 +6,7 @@ the same conversation whose results it needs. A tool message is JSON: ``{"tool_c
 Any other text is an ordinary message and is passed over.
 
 Calls and results meet in a hash join on conversation and identifier. Levels follow from joins too: a call
-without open needs has level 0, any other is one above the highest it needs. No step gathers a conversation,
+without needs has level 0, any other is one above the highest it needs. No step gathers a conversation,
 so one conversation may hold any share of the rows. Canonical JSON has sorted keys and no spaces.
 
 A repeated identifier counts once, at its first turn; a repeated result too. A call without a result, a result
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripweave.llm.common import stored
+from tripweave.sources.sinks import small_side
 
 CALLS = "tool_calls array<struct<id: string, name: string, arguments: variant, after: array<string>>>"
 RESULT = "tool_call_id string, content variant"
@@ -42,21 +43,25 @@ def results_of(messages: DataFrame) -> DataFrame:
 
 
 def levels(calls: DataFrame) -> DataFrame:
-    """``conv_id, call_id, level``; each round settles the calls whose needs are all settled."""
+    """``conv_id, call_id, level``: the length of the longest chain of needs below each call. Calls that need a circle have none.
+
+    Steps of 1, 2, 4 and so on needs are joined from the steps half as long. A level then is the sum of the longest steps that can follow each
+    other, so the number of rounds grows with the logarithm of the longest chain.
+    """
     keys = calls.select(*KEY)
-    needs = calls.select(*KEY, F.explode(F.array_distinct("after")).alias("need")).join(
-        keys.withColumnRenamed("call_id", "need"), ["conv_id", "need"], "left_semi")
-    open_needs = stored(needs.select(*KEY, "need"), "calls-needs")
-    settled = stored(keys.join(open_needs, KEY, "left_anti").withColumn("level", F.lit(0)), "calls-level")
-    done, level = settled, 0
-    while not settled.isEmpty():
-        level += 1
-        met = settled.select("conv_id", F.col("call_id").alias("need"))
-        after = stored(open_needs.join(met, ["conv_id", "need"], "left_anti").select(*KEY, "need"), "calls-needs")
-        freed = open_needs.select(*KEY).distinct().join(after, KEY, "left_anti")
-        settled, open_needs = stored(freed.withColumn("level", F.lit(level)), "calls-level"), after
-        done = done.unionByName(settled)
-    return done
+    most = keys.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0
+    needs = calls.select(*KEY, F.explode("after").alias("need")).join(keys.withColumnRenamed("call_id", "need"), ["conv_id", "need"], "left_semi")
+    steps = [stored(needs.select(*KEY, "need").distinct(), "calls-steps")]
+    # A chain as long as its conversation has calls must return to one of them.
+    while 2 ** (len(steps) - 1) < most and not steps[-1].isEmpty():
+        on = steps[-1].select("conv_id", F.col("call_id").alias("need"), F.col("need").alias("next"))
+        steps.append(stored(steps[-1].join(on, ["conv_id", "need"]).select(*KEY, F.col("next").alias("need")).distinct(), "calls-steps"))
+    at = keys.join(steps.pop().select(*KEY).distinct(), KEY, "left_anti").select(*KEY, F.col("call_id").alias("at"), F.lit(0).alias("level"))
+    for i in range(len(steps) - 1, -1, -1):
+        ahead = at.join(steps[i].select("conv_id", F.col("call_id").alias("at"), "need"), ["conv_id", "at"]).select(*KEY, F.col("need").alias("at"), (F.col("level") + 2**i).alias("level"))
+        ahead = stored(ahead.distinct(), "calls-ahead")
+        at = stored(at.join(ahead.select(*KEY).distinct(), KEY, "left_anti").select(*KEY, "at", "level").unionByName(ahead), "calls-levels")
+    return at.select(*KEY, "level").distinct()
 
 
 def argument_problems(calls: DataFrame, schemas: DataFrame) -> DataFrame:
@@ -70,14 +75,14 @@ def argument_problems(calls: DataFrame, schemas: DataFrame) -> DataFrame:
     json_type = (F.when(F.col("kind") == "STRING", "string").when(F.col("kind") == "BOOLEAN", "boolean").when(F.col("kind") == "BIGINT", "integer")
                  .when(F.col("kind").startswith("OBJECT"), "object").when(F.col("kind").startswith("ARRAY"), "array").when(F.col("kind") == "VOID", "null").otherwise("number"))
     given = given.select(*KEY, "name", "parameter", json_type.alias("given"))
-    known = F.broadcast(schemas.select("name", "parameter", "type", "required"))
+    known = small_side(schemas.select("name", "parameter", "type", "required"))
     typed = given.join(known, ["name", "parameter"], "left")
     fits = (F.col("given") == F.col("type")) | ((F.col("type") == "number") & (F.col("given") == "integer"))
     wrong = typed.where(F.col("type").isNull() | ~fits).select(*KEY, F.when(F.col("type").isNull(), F.concat(F.lit("unknown parameter "), "parameter"))
                                                               .otherwise(F.concat("parameter", F.lit(" is "), "given", F.lit(", not "), "type")).alias("problem"))
-    needed = calls.select(*KEY, "name").join(F.broadcast(schemas.where("required").select("name", "parameter")), "name")
+    needed = calls.select(*KEY, "name").join(known.where("required").select("name", "parameter"), "name")
     missing = needed.join(given.select(*KEY, "parameter"), [*KEY, "parameter"], "left_anti").select(*KEY, F.concat(F.lit("missing parameter "), "parameter").alias("problem"))
-    no_tool = calls.join(F.broadcast(schemas.select("name").distinct()), "name", "left_anti").select(*KEY, F.concat(F.lit("unknown tool "), F.coalesce("name", F.lit("null"))).alias("problem"))
+    no_tool = calls.join(known.select("name").distinct(), "name", "left_anti").select(*KEY, F.concat(F.lit("unknown tool "), F.coalesce("name", F.lit("null"))).alias("problem"))
     return wrong.unionByName(missing).unionByName(no_tool).groupBy(*KEY).agg(F.array_sort(F.collect_set("problem")).alias("problems"))
 
 
