@@ -14,7 +14,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tripweave.llm import minhash, mixing, packing, quality, sharding, templates, toxicity
+from tripweave.llm import components, minhash, mixing, packing, quality, sharding, templates, toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -63,6 +63,17 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {i for i, g in enumerate(group) if i == g}
 
 
+def test_components_grow_with_further_links(spark):
+    rng = random.Random(12)
+    edges = [(rng.randrange(300), rng.randrange(300)) for _ in range(260)]
+    frame = lambda rows: spark.createDataFrame(rows, "a long, b long")
+    at_once = {tuple(r) for r in components.components(frame(edges)).collect()}
+    groups = components.components(frame(edges[:80]))
+    for part in (edges[80:180], [], edges[180:]):
+        groups = components.with_links(groups, frame(part))
+    assert {tuple(r) for r in groups.select("node", "component").collect()} == at_once
+
+
 def test_statistics_match_counting(docs, texts):
     got = {r[0]: tuple(r)[1:] for r in quality.statistics(docs).collect()}
     for i, text in enumerate(texts):

@@ -44,3 +44,12 @@ def components(edges: DataFrame) -> DataFrame:
         before, state = state, _state(now)
     roots = now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return now.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
+
+
+def with_links(groups: DataFrame, edges: DataFrame) -> DataFrame:
+    """The components ``node, component`` after further edges ``a, b``. Only edges between different components are followed."""
+    ends = [groups.select(F.col("node").alias(c), F.col("component").alias(f"of_{c}")) for c in "ab"]
+    between = edges.join(ends[0], "a", "left").join(ends[1], "b", "left").select(F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b"))
+    merged = stored(components(between), "components-merged")
+    moved = groups.join(merged.select(F.col("node").alias("component"), F.col("component").alias("now")), "component", "left").select("node", F.coalesce("now", "component").alias("component"))
+    return stored(moved.unionByName(merged.join(groups, "node", "left_anti").select("node", "component")), "components")

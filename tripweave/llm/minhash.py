@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tripweave.llm import hashing
 from tripweave.llm.common import broadcast_ids, stored, table
-from tripweave.llm.components import components
+from tripweave.llm.components import components, with_links
 from tripweave.llm.hashing import U
 
 WORDS = 5
@@ -168,17 +168,18 @@ def near_duplicates(docs: DataFrame, percent: int = 75, miss: float = MISS) -> D
     known = stored(sketches(docs), "minhash-sketches")
     classes = known.where("n_shingles > 0").groupBy("n_shingles", "k1", "k2").agg(F.min("doc_id").alias("class_id"))
     member = stored(known.join(classes, ["n_shingles", "k1", "k2"], "left").select("doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id")), "minhash-classes")
-    first = known.select("doc_id", "n_shingles", "signature", *COARSE).join(member.where("n_shingles > 0 and doc_id = class_id").select("doc_id"), "doc_id", "left_semi")
+    copies = broadcast_ids(stored(member.where("doc_id <> class_id").select("doc_id"), "minhash-copies"))
+    first = known.where("n_shingles > 0").select("doc_id", "n_shingles", "signature", *COARSE).join(copies, "doc_id", "left_anti")
 
     band = F.explode(F.array(*[F.xxhash64(F.lit(i), F.substring("signature", 1 + 4 * ROWS * i, 4 * ROWS)) for i in range(BANDS)]))
     bands = first.select("doc_id", band.alias("bucket"))
     own = ["doc_id", "n_shingles", *COARSE, *PARITY]
     shared = bands.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = stored(bands.join(shared, "bucket"), "minhash-members")
+    members = stored(bands.join(broadcast_ids(stored(shared, "minhash-shared")), "bucket"), "minhash-members")
     needed = broadcast_ids(stored(members.select("doc_id").distinct(), "minhash-needed"))
     signatures = stored(first.select("doc_id", "signature").join(needed, "doc_id"), "minhash-signatures")
     sets = stored(shingle_sets(docs.select("doc_id", "text").join(needed, "doc_id")), "minhash-sets")
-    compared = first.select("doc_id", "n_shingles", *COARSE).join(sets.select("doc_id", *PARITY), "doc_id")
+    compared = first.select("doc_id", "n_shingles", *COARSE).join(needed, "doc_id").join(sets.select("doc_id", *PARITY), "doc_id")
     buckets = stored(members.join(compared, "doc_id"), "minhash-buckets")
     least = least_matches(percent / 100, BANDS * ROWS, BATCH, miss)
 
@@ -189,7 +190,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, miss: float = MISS) -> D
         ends = [F.col("doc_id"), F.col(f"{other}.doc_id")]
         return rows.where(_alike(other, percent, miss)).select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
 
-    all_links = tested = None
+    joined = tested = None
     grouped, turn, before = buckets.withColumn("component", F.col("doc_id")), 0, 0.0
     while True:
         groups = grouped.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.min_by(F.struct(*own), F.xxhash64("doc_id", F.lit(turn))).alias("centre"))
@@ -204,13 +205,12 @@ def near_duplicates(docs: DataFrame, percent: int = 75, miss: float = MISS) -> D
         star = stored(star.join(tested, ["a", "b"], "left_anti") if tested else star, "minhash-star")
         found = links(star)
         before, turn = pairs, turn + 1
-        all_links, tested = (all_links.unionByName(found), tested.unionByName(star)) if turn > 1 else (found, star)
-        grouped = stored(buckets.join(components(all_links).withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        joined, tested = (with_links(joined, found), tested.unionByName(star)) if turn > 1 else (stored(components(found), "minhash-groups"), star)
+        grouped = stored(buckets.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                          .select("bucket", *own, F.coalesce("component", "doc_id").alias("component")), "minhash-grouped")
     others = outside.select("bucket", F.struct(*own, "component").alias("o"))
     rest = candidates(grouped.join(others, "bucket").where(F.col("component") != F.col("o.component")), "o").join(tested, ["a", "b"], "left_anti")
-    all_links = all_links.unionByName(links(rest))
-    joined = components(all_links).withColumnRenamed("node", "class_id")
+    joined = with_links(joined, links(rest)).withColumnRenamed("node", "class_id")
     return member.join(joined, "class_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "class_id").alias("component_id"))
 
 
