@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from tripweave.llm.common import SPACES, broadcast_ids, stored, table, words
 
 MAX_LABELLED = 20_000
-MAX_RULES = 12
 CUTS = 24
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -81,8 +80,8 @@ def _gain(p0: int, n0: int, p1: int, n1: int) -> float:
     return p1 * (math.log2(p1 / (p1 + n1)) - math.log2(p0 / (p0 + n0))) if p1 else 0.0
 
 
-def learn_rules(rows: list[dict], junk: list[bool], max_rules: int = MAX_RULES, cuts: int = CUTS) -> list[Rule]:
-    """Sequential covering over rows of feature values. Sets of rows are whole numbers, one bit a row."""
+def learn_rules(rows: list[dict], junk: list[bool], cuts: int = CUTS) -> list[Rule]:
+    """Sequential covering over rows of feature values, until the next rule fails on rows kept for pruning. Sets of rows are whole numbers, one bit a row."""
     masks: dict[Condition, int] = {}
     for feature in FEATURES:
         values = sorted(r[feature] for r in rows)
@@ -98,7 +97,7 @@ def learn_rules(rows: list[dict], junk: list[bool], max_rules: int = MAX_RULES,
     def counts(mask: int, part: int) -> tuple[int, int]:
         return (mask & part & bad).bit_count(), (mask & part & ~bad).bit_count()
 
-    while len(rules) < max_rules and (left & bad & ~test):
+    while left & bad & ~test:
         rule, covers = [], left
         while (now := counts(covers, ~test))[1]:
             best = max(masks, key=lambda c: _gain(*now, *counts(covers & masks[c], ~test)))

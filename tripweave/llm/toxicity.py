@@ -27,7 +27,6 @@ from tripweave.llm.hashing import U
 
 DISCOUNT = 0.75
 MAX_LABELLED = 20_000
-MAX_EXPRESSIONS = 200_000
 MARGIN = 12.0
 
 
@@ -110,12 +109,10 @@ def _evidence(margin: float) -> F.Column:
     return g > margin + 2 * F.ln(F.col("vocabulary"))
 
 
-def train(labelled: DataFrame, discount: float = DISCOUNT, margin: float = MARGIN,
-          max_expressions: int = MAX_EXPRESSIONS) -> Model:
+def train(labelled: DataFrame, discount: float = DISCOUNT, margin: float = MARGIN) -> Model:
     """Fit both models and the probability curve to rows of ``text`` and ``toxic`` (0 or 1).
 
-    ``labelled`` should be a bounded sample. At most ``max_expressions`` expressions, those with the largest ratios,
-    keep counts of their own.
+    ``labelled`` should be a bounded sample. Every expression that the classes use differently beyond chance keeps counts of its own.
     """
     spark = labelled.sparkSession
     rows = stored(
@@ -158,8 +155,7 @@ def train(labelled: DataFrame, discount: float = DISCOUNT, margin: float = MARGI
     after = (apart.where("not single").join(followed, "word").join(histories, "before").join(words.drop("key"), "word", "left")
              .select("key", higher(0).alias("p0"), higher(1).alias("p1")))
     ratio = F.ln(F.col("p1") / F.col("p0"))
-    found = (words.drop("word").unionByName(after).select("key", ratio.alias("ratio"))
-             .orderBy(F.abs("ratio").desc(), "key").limit(max_expressions).collect())
+    found = (words.drop("word").unionByName(after).select("key", ratio.alias("ratio")).collect())
     keys, ratios = np.array([r["key"] for r in found], np.int64).view(U), np.array([r["ratio"] for r in found], float)
     order = np.argsort(keys)
     model = Model(keys[order], ratios[order], 0.0, 0.0)
