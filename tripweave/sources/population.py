@@ -12,13 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripweave.functions import population_country, population_layer
+from tripweave.sources.sinks import small_side
 
 UNKNOWN_FILE = "unknown_population_file"
 
-# Upper bound on the number of population files listed on the driver; beyond
-# it the per-file flag is joined instead.
-MAX_LISTED_FILES = 10_000
-
 
 def _with_keys(points: DataFrame) -> DataFrame:
     return points.withColumn("layer", population_layer(F.col("file_name"))).withColumn(
@@ -38,14 +35,9 @@ def files_with_second_value(points: DataFrame) -> DataFrame:
 def normalise_population(points: DataFrame) -> DataFrame:
     """``country, layer, longitude, latitude, value`` for every row of a known file."""
     keyed = _with_keys(points).where(F.col("layer").isNotNull() & F.col("country").isNotNull())
-    flagged = files_with_second_value(points)
-    listed = flagged.limit(MAX_LISTED_FILES + 1).collect()
-    if len(listed) <= MAX_LISTED_FILES:
-        names = [r["file_name"] for r in listed]
-        two_values = F.col("file_name").isin(names) if names else F.lit(False)
-    else:
-        keyed = keyed.join(flagged.withColumn("_two", F.lit(True)), "file_name", "left")
-        two_values = F.coalesce(F.col("_two"), F.lit(False))
+    flagged = small_side(files_with_second_value(points)).select("file_name", F.lit(True).alias("_two"))
+    keyed = keyed.join(flagged, "file_name", "left")
+    two_values = F.coalesce(F.col("_two"), F.lit(False))
     value = F.when(two_values, F.col("population_2020")).otherwise(F.col("population"))
     return keyed.select(
         "country", "layer", "longitude", "latitude", value.cast("double").alias("value")
