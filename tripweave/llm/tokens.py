@@ -2,7 +2,7 @@
 
 The ``tokenizers`` library takes most of a packing job's time, and texts repeat most of their words.
 Such a tokenizer never looks past a space that a visible character follows, so the ids of a text are
-those of its space-led words one after another. Each process keeps the ids of words it has met and
+those of its space-led words one after another. Each encoder keeps the ids of words it has met and
 encodes new ones with the vocabulary's rank file, which the faster ``tiktoken`` library reads. Texts
 where that doesn't hold (a space next to other white space, or a special token's name) go to ``tokenizers`` whole.
 """
@@ -12,7 +12,6 @@ from __future__ import annotations
 import base64
 import re
 from array import array
-from functools import lru_cache
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 KNOWN_WORDS = 300_000
@@ -49,7 +48,6 @@ class Encoder:
         return b"".join(parts)
 
 
-@lru_cache(maxsize=2)
 def encoder(path: str) -> Encoder:
-    """The process's encoder for a file."""
+    """An encoder for a file; a task needs one."""
     return Encoder(path)
