@@ -244,6 +244,34 @@ def test_copied_passages_inside_other_paragraphs_go(spark):
     assert got == {0: rows[0][1], 1: own[1][0], 2: f"{own[2][0]} {own[2][1]}\n{own[2][2]}", 3: f"{own[3][0]}\n{own[3][1]}", 4: f"{own[4][0]} {own[4][1]}", 5: rows[5][1]}
 
 
+def test_ends_of_copied_passages_and_clashing_recurring_columns(spark):
+    rng = random.Random(10)
+    long = [sentence(rng, 12) + "." for _ in range(3)]
+    rows = [(0, f"{long[0]} We left. It rained. {long[1]}", 5, "a"), (1, f"So it was. It rained. {long[1]} He slept.", 6, "b"), (2, f"{long[0]} We left. Who knows?", 7, None), (3, long[2], None, "d"), (4, long[0], 1, "e")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, dropped_lines int, row string")
+    got = {r.doc_id: tuple(r) for r in templates.keep_own_text(docs).collect()}
+    assert got == {0: rows[0], 1: (1, "So it was. He slept.", 6, "b"), 2: (2, "Who knows?", 7, None), 3: rows[3]}
+
+
+def test_varied_sentences_are_found_as_by_comparing_all(spark):
+    rng = random.Random(11)
+    rows = []
+    for _ in range(30):
+        passage = [sentence(rng, rng.randint(9, 30)).split() for _ in range(4)]
+        for _ in range(4):
+            copy = [list(s) for s in passage]
+            for s in rng.sample(copy, 2):
+                for k in rng.sample(range(len(s)), rng.randint(1, len(s) // 5)):
+                    s[k] = sentence(rng, 1) + "q"
+            rows.append((len(rows), "\n".join(map(" ".join, [*copy, sentence(rng, 15).split()]))))
+    lines = [(i, line, line.split()) for i, text in rows for line in text.split("\n")]
+    agree = lambda a, b: len(a) == len(b) and sum(x == y for x, y in zip(a, b)) >= 0.8 * len(a)
+    expected = {(i, line) for i, line, w in lines if any(j < i and agree(w, v) for j, _, v in lines)}
+    kept = {(r.doc_id, line) for r in templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect() for line in r.text.split("\n")}
+    found = {(i, line) for i, line, _ in lines} - kept
+    assert len(found & expected) >= 0.9 * len(expected) and len(found - expected) <= 0.02 * len(expected), (len(found & expected), len(expected), len(found - expected))
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(3)
     rows = [(i, sentence(rng, 60) + (" grumblefoo" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(400)]
