@@ -11,9 +11,30 @@ Paths go through Hadoop's FileSystem API, so any cluster file system works.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+PARTITIONS_PER_CORE = 2
+
+
+@contextmanager
+def few_partitions(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside shuffle to two partitions per core at most.
+
+    A stateful stream loads and commits one state store per partition in
+    every micro-batch, which for hundreds of small stores takes far longer
+    than the rows do. The session's own setting is put back afterwards.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(min(int(before), PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm

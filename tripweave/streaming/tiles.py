@@ -1,37 +1,30 @@
 """Dominant tiles per person and 8-hour window from a stream of pings.
 
-Pings arrive in any order. The stateful operator keeps, per (person,
-window), the window's located pings seen so far and re-derives the
-dominant tile whenever new pings for that key arrive, emitting the updated
-row. State is checkpointed with the query. With ``allowed_lateness`` set,
-a watermark closes windows older than that and drops their state; without
-it (the default) any late ping of the span is accepted and state keeps one
-entry per person-window.
+Pings arrive in any order. A streaming aggregation keeps, per person and
+window, the located pings seen so far, each as one number (its time in the
+window and its tile). State is checkpointed with the query. The windows that
+a micro-batch touches are worked out anew from their pings by the batch
+operator. With ``allowed_lateness`` set, a watermark closes windows older
+than that and drops their state; without it (the default) any late ping of
+the span is accepted and state keeps one entry per person-window.
 """
 
 from __future__ import annotations
 
 import os
-import sys
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tripweave import schemas
-from tripweave.operators.pings import WINDOW_HOURS, ping_quadkeys, window_start
+from tripweave.functions.quadkey import DEFAULT_ZOOM
+from tripweave.operators.pings import WINDOW_HOURS, dominant_tile, ping_quadkeys
 from tripweave.streaming import store
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_WINDOW_MICROS = WINDOW_HOURS * 3_600_000_000
-OUTPUT = "person_id long, window_start timestamp, quadkey string, dwell_seconds double"
-STATE = "ts array<long>, quadkey array<string>"
+# Numbers of tiles; a time of up to 8 hours in microseconds before them still fits a long.
+_TILES = 4**DEFAULT_ZOOM
 DOMINANT = T.StructType([
     T.StructField("person_id", T.LongType()), T.StructField("window_start", T.TimestampType()),
     T.StructField("quadkey", T.StringType()), T.StructField("dwell_seconds", T.DoubleType()),
@@ -39,31 +32,17 @@ DOMINANT = T.StructType([
 ])
 
 
-def dominant_of(ts_micros: list[int], quadkeys: list[str], start_micros: int) -> tuple[str, float]:
-    """Dominant tile and its dwell (seconds) for one person-window's pings."""
-    order = sorted(zip(ts_micros, quadkeys))
-    end = start_micros + _WINDOW_MICROS
-    dwell: dict[str, int] = {}
-    for i, (t, q) in enumerate(order):
-        nxt = order[i + 1][0] if i + 1 < len(order) else end
-        dwell[q] = dwell.get(q, 0) + (nxt - t)
-    best = min(dwell.items(), key=lambda kv: (-kv[1], kv[0]))
-    return best[0], best[1] / 1e6
-
-
-def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    person, start = key
-    if state.hasTimedOut:
-        state.remove()
-        return
-    ts, qk = (list(state.get[0]), list(state.get[1])) if state.exists else ([], [])
-    for pdf in batches:
-        ts.extend(int(v) for v in pdf["ts_micros"])
-        qk.extend(pdf["quadkey"].tolist())
-    state.update((ts, qk))
-    start_micros = int(pd.Timestamp(start).value // 1000) if not isinstance(start, int) else start
-    q, d = dominant_of(ts, qk, start_micros)
-    yield pd.DataFrame({"person_id": [person], "window_start": [start], "quadkey": [q], "dwell_seconds": [d]})
+def _packed(since: Column, quadkey: Column) -> Column:
+    """Microseconds since the window's start and the tile's number, as one long."""
+    return since * _TILES + F.conv(quadkey, 4, 10).cast("long")
+
+
+def _unpacked(windows: DataFrame) -> DataFrame:
+    """The located pings ``person_id, ts, quadkey`` of windows with packed ``pings``."""
+    each = windows.select("person_id", F.unix_micros("window_start").alias("start"), F.explode("pings").alias("ping"))
+    tile = F.conv((F.col("ping") % _TILES).cast("string"), 10, 4)
+    return each.select("person_id", F.timestamp_micros(F.col("start") + F.shiftright("ping", 2 * DEFAULT_ZOOM)).alias("ts"),
+                       F.lpad(tile, DEFAULT_ZOOM, "0").alias("quadkey"))
 
 
 def start_dominant_tiles(spark: SparkSession, inbox: str, out_dir: str, checkpoint_dir: str,
@@ -74,26 +53,26 @@ def start_dominant_tiles(spark: SparkSession, inbox: str, out_dir: str, checkpoi
         spark.readStream.schema(schemas.PINGS).option("maxFilesPerTrigger", files_per_batch)
         .parquet(inbox)
     )
-    located = ping_quadkeys(raw).withColumn("window_start", window_start(F.col("ts"))).withColumn(
-        "ts_micros", F.unix_micros("ts")
-    )
-    timeout = GroupStateTimeout.NoTimeout
+    located = ping_quadkeys(raw)
     if allowed_lateness:
         located = located.withWatermark("ts", allowed_lateness)
-        timeout = GroupStateTimeout.EventTimeTimeout
-    updated = located.select("person_id", "window_start", "ts_micros", "quadkey").groupBy(
-        "person_id", "window_start"
-    ).applyInPandasWithState(_update, OUTPUT, STATE, "update", timeout)
+    windowed = located.withColumn("window", F.window("ts", f"{WINDOW_HOURS} hours"))
+    since = F.unix_micros("ts") - F.unix_micros("window.start")
+    windows = windowed.groupBy("person_id", "window").agg(F.collect_list(_packed(since, F.col("quadkey"))).alias("pings")).select(
+        "person_id", F.col("window.start").alias("window_start"), "pings"
+    )
     target = os.path.join(out_dir, "updates")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        store.append_batch(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), target, batch_id)
+        dominant = dominant_tile(_unpacked(batch))
+        store.append_batch(dominant.withColumn("batch_id", F.lit(batch_id).cast("long")), target, batch_id)
 
-    writer = updated.writeStream.outputMode("update").foreachBatch(sink).option(
+    writer = windows.writeStream.outputMode("update").foreachBatch(sink).option(
         "checkpointLocation", os.path.join(checkpoint_dir, "dominant")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    with store.few_partitions(spark):
+        return writer.start()
 
 
 def current_dominant_tiles(spark: SparkSession, out_dir: str) -> DataFrame:
