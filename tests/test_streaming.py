@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from tests.compare import same_rows, spark_rows
 from tripweave import schemas
 from tripweave.operators import pings
-from tripweave.streaming import tiles
+from tripweave.streaming import feeds, store, tiles
 
 
 def test_dominant_tiles_hold_few_stores_and_drop_closed_windows(spark, tmp_path):
@@ -28,3 +28,20 @@ def test_dominant_tiles_hold_few_stores_and_drop_closed_windows(spark, tmp_path)
     assert state["numStateStoreInstances"] <= 2 * spark.sparkContext.defaultParallelism
     want = pings.dominant_tile(pings.ping_quadkeys(spark.read.parquet(inbox)))
     assert same_rows(spark_rows(tiles.current_dominant_tiles(spark, str(tmp_path / "out"))), spark_rows(want)) is None
+
+
+def _landed(spark, folder, files=8):
+    """A district feed of one city and date in several files, and its catalogue."""
+    at = datetime(2020, 3, 2, 12)
+    rows = [("LINESTRING (0 0, 1 1)", "2020-03-02 0800", "A", "B", 1.0, float(i), "abc/adm/x_abc_2020_03_02_0800.csv", at) for i in range(files)]
+    spark.createDataFrame(rows, schemas.ADMIN_MOVES).repartition(files).write.parquet(folder)
+    return spark.createDataFrame([("Land", "abc", "Abc")], "country string, abrev string, city string")
+
+
+def test_ingest_writes_a_city_date_together(spark, tmp_path):
+    catalog = _landed(spark, str(tmp_path / "inbox"))
+    for query in feeds.start_feed_ingest(spark, {"adm": str(tmp_path / "inbox")}, catalog, str(tmp_path / "out"), str(tmp_path / "ckpt"), files_per_batch=20):
+        query.awaitTermination()
+    written = str(tmp_path / "out" / "adm" / "clean")
+    assert spark.read.parquet(written).count() == 8
+    assert len(spark.read.parquet(written).inputFiles()) == 1

@@ -37,13 +37,15 @@ def start_feed_ingest(spark: SparkSession, inbox: dict[str, str], catalog: DataF
     ``inbox`` maps 'adm' and 'tiles' to their landing folders. The file sinks
     append each batch exactly once (their commit log lives next to the data),
     so a restart neither loses nor repeats rows. No row is dropped for
-    lateness: there is no watermark, cleaning is per row.
+    lateness: there is no watermark, cleaning is per row. Rows of a city and
+    date are brought together first, so that a batch adds few files to each.
     """
     queries = []
+    catalog = materialize(catalog)
     for feed, folder in inbox.items():
         raw = read_feed_stream(spark, folder, feed, files_per_batch)
         outputs = {
-            "clean": (feeds.clean_feed(raw, catalog, feed), ["city", "date"]),
+            "clean": (feeds.clean_feed(raw, catalog, feed).hint("rebalance", "city", "date"), ["city", "date"]),
             "quarantine": (feeds.quarantine_feed(raw, catalog), []),
         }
         for kind, (df, parts) in outputs.items():
@@ -55,7 +57,8 @@ def start_feed_ingest(spark: SparkSession, inbox: dict[str, str], catalog: DataF
             if parts:
                 writer = writer.partitionBy(*parts)
             writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-            queries.append(writer.start())
+            with store.few_partitions(spark):
+                queries.append(writer.start())
     return queries
 
 
