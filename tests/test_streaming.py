@@ -45,3 +45,16 @@ def test_ingest_writes_a_city_date_together(spark, tmp_path):
     written = str(tmp_path / "out" / "adm" / "clean")
     assert spark.read.parquet(written).count() == 8
     assert len(spark.read.parquet(written).inputFiles()) == 1
+
+
+def test_snapshot_counts_hold_few_stores(spark, tmp_path):
+    catalog = _landed(spark, str(tmp_path / "inbox"))
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "150")
+    try:
+        query = feeds.start_snapshot_counts(spark, str(tmp_path / "inbox"), catalog, str(tmp_path / "out"), str(tmp_path / "ckpt"), files_per_batch=20)
+        query.awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert query.lastProgress["stateOperators"][0]["numStateStoreInstances"] <= 2 * spark.sparkContext.defaultParallelism
+    assert [(r.rows, r.observed) for r in feeds.current_counts(spark, str(tmp_path / "out")).collect()] == [(8, 28.0)]

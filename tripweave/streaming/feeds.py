@@ -89,7 +89,7 @@ def start_snapshot_counts(spark: SparkSession, inbox: str, catalog: DataFrame, o
     row per key. Late rows are accepted (no watermark), so state holds one
     row per (city, snapshot) ever seen.
     """
-    clean = feeds.clean_feed(read_feed_stream(spark, inbox, "adm", files_per_batch), catalog, "adm")
+    clean = feeds.clean_feed(read_feed_stream(spark, inbox, "adm", files_per_batch), materialize(catalog), "adm")
     totals = clean.groupBy("city", "snapshot").agg(
         F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("n_crisis"), F.lit(0.0)).alias("observed"),
         F.max("loaded_at").alias("last_loaded"),
@@ -104,7 +104,8 @@ def start_snapshot_counts(spark: SparkSession, inbox: str, catalog: DataFrame, o
         .option("checkpointLocation", os.path.join(checkpoint_dir, "counts"))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    with store.few_partitions(spark):
+        return writer.start()
 
 
 def current_counts(spark: SparkSession, out_dir: str) -> DataFrame:
