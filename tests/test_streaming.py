@@ -58,3 +58,13 @@ def test_snapshot_counts_hold_few_stores(spark, tmp_path):
         spark.conf.set("spark.sql.shuffle.partitions", partitions)
     assert query.lastProgress["stateOperators"][0]["numStateStoreInstances"] <= 2 * spark.sparkContext.defaultParallelism
     assert [(r.rows, r.observed) for r in feeds.current_counts(spark, str(tmp_path / "out")).collect()] == [(8, 28.0)]
+
+
+def test_stored_batches_are_split_by_date(spark, tmp_path):
+    root = str(tmp_path / "store")
+    days = spark.createDataFrame([(1, date(2020, 3, 2)), (2, date(2020, 3, 3))], "n int, date date")
+    for batch in (0, 1, 1):
+        store.append_batch(days.where("n > 0"), root, batch, ["date"])
+    store.append_batch(days.where("n > 2"), root, 2, ["date"])
+    assert len(list((tmp_path / "store").glob("batch=*/attempt=*/date=2020-03-02"))) == 2
+    assert sorted(map(tuple, store.read_store(spark, root, days.schema).where("n = 1").collect())) == [(1, date(2020, 3, 2))] * 2

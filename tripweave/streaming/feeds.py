@@ -124,7 +124,8 @@ def start_trip_refresh(spark: SparkSession, inbox: dict[str, str], catalog: Data
 
     Each micro-batch appends its cleaned rows to per-feed batch stores, marks
     the (city, date) pairs it touched, recomputes those pairs' trips from all
-    rows stored so far and replaces their partitions of ``out_dir/trips``.
+    their rows stored so far and replaces their partitions of ``out_dir/trips``.
+    The stores are partitioned by date, so other dates are not read.
     Rows arriving days late simply touch an older pair. Population is a
     static input. A replayed batch is not stored twice and rewrites the same
     partitions with the same rows.
@@ -135,27 +136,31 @@ def start_trip_refresh(spark: SparkSession, inbox: dict[str, str], catalog: Data
     both = admin.unionByName(tiles, allowMissingColumns=True).select("_feed", *cols)
     stores = {f: os.path.join(out_dir, "store", f) for f in ("adm", "tiles")}
     trips_path = os.path.join(out_dir, "trips")
-    mobile_fixed = small_side(mobile)
+    mobile_fixed, catalog = small_side(mobile), materialize(catalog)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         touched = []
         for feed, schema in RAW.items():
             rows = batch.where(F.col("_feed") == feed).select(*schema.fieldNames())
             clean = feeds.clean_feed(rows, catalog, feed)
-            store.append_batch(clean, stores[feed], batch_id)
+            store.append_batch(clean, stores[feed], batch_id, ["date"])
             touched.append(clean.select("city", "date"))
         wanted = materialize(touched[0].unionByName(touched[1]).distinct())
-        if wanted.limit(1).count() == 0:
+        dates = [row.date for row in wanted.select("date").distinct().collect()]
+        if not dates:
             return
         sel = small_side(wanted)
-        adm = store.read_store(spark, stores["adm"], schemas.CLEAN_ADMIN).join(sel, ["city", "date"], "left_semi")
-        til = store.read_store(spark, stores["tiles"], schemas.CLEAN_TILES).join(sel, ["city", "date"], "left_semi")
+        adm, til = (
+            store.read_store(spark, stores[feed], feeds.clean_schema(feed)).where(F.col("date").isin(dates))
+            .join(sel, ["city", "date"], "left_semi") for feed in ("adm", "tiles")
+        )
         flows = expansion.flows_from_feeds(feeds.slot_rows(adm, slot), feeds.slot_rows(til, slot), mobile_fixed)
         write_partitioned(expansion.expanded_trips(flows), trips_path, ["city", "date"])
 
     writer = both.writeStream.foreachBatch(refresh).option("checkpointLocation", os.path.join(checkpoint_dir, "trips"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    with store.few_partitions(spark):
+        return writer.start()
 
 
 def current_trips(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ Paths go through Hadoop's FileSystem API, so any cluster file system works.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,12 +60,14 @@ def has_batch(spark: SparkSession, root: str, batch_id: int) -> bool:
     return any(p.rstrip("/").split("/")[-2] == f"batch={batch_id}" for p in committed_attempts(spark, root))
 
 
-def append_batch(df: DataFrame, root: str, batch_id: int) -> bool:
+def append_batch(df: DataFrame, root: str, batch_id: int, partition_cols: Sequence[str] = ()) -> bool:
     """Write ``df`` as batch ``batch_id`` unless that batch is already committed."""
     spark = df.sparkSession
     if has_batch(spark, root, batch_id):
         return False
-    df.write.mode("errorifexists").parquet(f"{root}/batch={batch_id}/attempt={uuid.uuid4().hex}")
+    if partition_cols:
+        df = df.hint("rebalance", *partition_cols)
+    df.write.mode("errorifexists").partitionBy(*partition_cols).parquet(f"{root}/batch={batch_id}/attempt={uuid.uuid4().hex}")
     return True
 
 
@@ -74,4 +76,4 @@ def read_store(spark: SparkSession, root: str, schema) -> DataFrame:
     paths = committed_attempts(spark, root)
     if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    return spark.read.schema(schema).option("basePath", root).parquet(*paths).select(*schema.fieldNames())
