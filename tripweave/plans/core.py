@@ -49,8 +49,12 @@ def import_feed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Movement files as delivered, read by column name; files and lines that can't be used are quarantined with a reason."""
     files, catalog = spark.read.parquet(table_path(tables_dir, "feed_files")), read_city_catalog(spark, tables_dir)
     out = run_folder(spark, "import_feed_files")
-    delivered.rejected_feed_lines(files, catalog).write.parquet(os.path.join(out, "quarantine"))
-    return delivered.import_feed_files(files, catalog)
+    lines = delivered.typed_lines(files, catalog)
+    # Lines are parsed once, for the quarantine and the result.
+    lines.write.parquet(os.path.join(out, "lines"))
+    typed = spark.read.schema(lines.schema).parquet(os.path.join(out, "lines"))
+    delivered.rejected_lines(typed).write.parquet(os.path.join(out, "quarantine"))
+    return delivered.usable_lines(typed)
 
 
 def import_boundary_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,9 +29,10 @@ OWN = {"adm": ["GEOMETRY"], "tiles": ["start_quadkey", "end_quadkey"]}
 def csv_fields(line: Column) -> Column:
     """The fields of a CSV line in order, without the quotes around them."""
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD), F.lit(1))
-    return F.transform(raw, lambda f: F.when(
+    unquoted = F.transform(raw, lambda f: F.when(
         f.startswith('"'), F.replace(F.regexp_replace(f, '^"|"$', ""), F.lit('""'), F.lit('"'))
     ).otherwise(f))
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
 
 
 def file_lines(files: DataFrame, keep: list[str]) -> DataFrame:
@@ -82,11 +83,21 @@ def typed_lines(files: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def usable_lines(typed: DataFrame) -> DataFrame:
+    """The typed columns of every line without a reason to leave it out."""
+    return typed.where("reason is null").drop("reason", "line")
+
+
+def rejected_lines(typed: DataFrame) -> DataFrame:
+    """``path, line, reason`` of every line that the import leaves out, all lines of an unusable file included."""
+    return typed.where("reason is not null").select("path", "line", "reason")
+
+
 def import_feed_files(files: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per usable line of both feeds' files (``path, content``)."""
-    return typed_lines(files, catalog).where("reason is null").drop("reason", "line")
+    return usable_lines(typed_lines(files, catalog))
 
 
 def rejected_feed_lines(files: DataFrame, catalog: DataFrame) -> DataFrame:
-    """``path, line, reason`` of every line that the import leaves out, all lines of an unusable file included."""
-    return typed_lines(files, catalog).where("reason is not null").select("path", "line", "reason")
+    """``path, line, reason`` of every line of both feeds' files that the import leaves out."""
+    return rejected_lines(typed_lines(files, catalog))
