@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from datetime import date
+
+from tripweave.operators import quality
 from tripweave.plans import core
 
 
@@ -16,3 +19,11 @@ def test_imported_lines_are_parsed_once(spark, tmp_path):
     got = core.import_feed_files(spark, str(tmp_path))
     assert "regexp_extract_all" not in _plan(got)
     assert sorted((r.start_polygon_name, r.end_quadkey, r.n_crisis) for r in got.collect()) == [("", "02", 5.0), ('A, "b"', "", 5.0)]
+
+
+def test_each_pair_of_tiles_is_measured_once(spark):
+    rows = [("Abc", date(2020, 3, 2), a, b, km) for a, b, km in (("01", "01", 0.0), ("01", "01", 3.0), ("01", "0x", 1.0), (None, "01", None))]
+    tiles = spark.createDataFrame(rows, "city string, date date, start_quadkey string, end_quadkey string, length_km double")
+    got = quality.delivered_length_check(tiles)
+    assert "atan" not in _plan(got) and "asin" not in _plan(got)
+    assert [tuple(r)[2:] for r in got.collect()] == [(4, 1, 2, 1, 3.0)]
