@@ -14,7 +14,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tripweave.llm import components, minhash, mixing, packing, quality, sharding, templates, toxicity
+from tripweave.llm import common, components, minhash, mixing, packing, quality, sharding, templates, toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -288,3 +288,17 @@ def test_empty_tables(spark, scratch):
                  toxicity.drop_toxic(docs, labels), sharding.shard_records(docs, f"{scratch}/maps")):
         assert rows.count() == 0
     assert quality.learn(docs, labels) == []
+
+
+def test_buckets_of_near_copies_hold_ids_only(spark, monkeypatch):
+    kept = {}
+
+    def stored(df, name):
+        kept[name] = df.columns
+        return common.stored(df, name)
+
+    monkeypatch.setattr(minhash, "stored", stored)
+    texts = [" ".join(f"w{k}" for k in range(60)) + f" end{i % 4}" for i in range(8)]
+    groups = minhash.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.component_id for r in groups.collect()} == {0}
+    assert kept["minhash-grouped"] == ["bucket", "doc_id", "component"] and "minhash-buckets" not in kept

@@ -173,27 +173,26 @@ def near_duplicates(docs: DataFrame, percent: int = 75, miss: float = MISS) -> D
 
     band = F.explode(F.array(*[F.xxhash64(F.lit(i), F.substring("signature", 1 + 4 * ROWS * i, 4 * ROWS)) for i in range(BANDS)]))
     bands = first.select("doc_id", band.alias("bucket"))
-    own = ["doc_id", "n_shingles", *COARSE, *PARITY]
+    own = ["n_shingles", *COARSE, *PARITY]
     shared = bands.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = stored(bands.join(broadcast_ids(stored(shared, "minhash-shared")), "bucket"), "minhash-members")
     needed = broadcast_ids(stored(members.select("doc_id").distinct(), "minhash-needed"))
     signatures = stored(first.select("doc_id", "signature").join(needed, "doc_id"), "minhash-signatures")
     sets = stored(shingle_sets(docs.select("doc_id", "text").join(needed, "doc_id")), "minhash-sets")
-    compared = first.select("doc_id", "n_shingles", *COARSE).join(needed, "doc_id").join(sets.select("doc_id", *PARITY), "doc_id")
-    buckets = stored(members.join(compared, "doc_id"), "minhash-buckets")
+    compared = stored(first.select("doc_id", "n_shingles", *COARSE).join(needed, "doc_id").join(sets.select("doc_id", *PARITY), "doc_id"), "minhash-compared")
     least = least_matches(percent / 100, BANDS * ROWS, BATCH, miss)
 
     def links(pairs: DataFrame) -> DataFrame:
         return stored(_confirmed(_likely(pairs, signatures, least, BATCH), sets, percent), "minhash-links")
 
-    def candidates(rows: DataFrame, other: str) -> DataFrame:
-        ends = [F.col("doc_id"), F.col(f"{other}.doc_id")]
-        return rows.where(_alike(other, percent, miss)).select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
+    def ordered(one: str, other: str) -> list[Column]:
+        return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
 
     joined = tested = None
-    grouped, turn, before = buckets.withColumn("component", F.col("doc_id")), 0, 0.0
+    # Buckets hold ids only. What tells documents apart is looked up once for each pair, however many buckets the pair shares.
+    grouped, turn, before = members.withColumn("component", F.col("doc_id")), 0, 0.0
     while True:
-        groups = grouped.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.min_by(F.struct(*own), F.xxhash64("doc_id", F.lit(turn))).alias("centre"))
+        groups = grouped.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.min_by("doc_id", F.xxhash64("doc_id", F.lit(turn))).alias("centre"))
         open_ = stored(groups.groupBy("bucket").agg(F.max_by(F.struct("component", "centre", "n"), F.struct("n", "component")).alias("main"), F.sum("n").alias("size"), F.count("*").alias("groups"))
                        .where("groups > 1").select("bucket", F.col("main.component").alias("main"), "main.centre", "size", (F.col("size") - F.col("main.n")).alias("outside")), "minhash-open")
         outside = grouped.join(open_, "bucket").where("component <> main")
@@ -201,15 +200,20 @@ def near_duplicates(docs: DataFrame, percent: int = 75, miss: float = MISS) -> D
         pairs = left["pairs"] or 0.0
         if turn and (pairs > before / 2 or pairs <= CROWDED * (left["rows"] or 0)):
             break
-        star = candidates(outside, "centre")
+        between = outside.select(*ordered("doc_id", "centre")).distinct()
+        star = (between.join(compared.withColumnRenamed("doc_id", "a"), "a").join(compared.select(F.col("doc_id").alias("b"), F.struct(*own).alias("o")), "b")
+                .where(_alike("o", percent, miss)).select("a", "b"))
         star = stored(star.join(tested, ["a", "b"], "left_anti") if tested else star, "minhash-star")
         found = links(star)
         before, turn = pairs, turn + 1
         joined, tested = (with_links(joined, found), tested.unionByName(star)) if turn > 1 else (stored(components(found), "minhash-groups"), star)
-        grouped = stored(buckets.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                         .select("bucket", *own, F.coalesce("component", "doc_id").alias("component")), "minhash-grouped")
-    others = outside.select("bucket", F.struct(*own, "component").alias("o"))
-    rest = candidates(grouped.join(others, "bucket").where(F.col("component") != F.col("o.component")), "o").join(tested, ["a", "b"], "left_anti")
+        grouped = stored(members.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                         .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")), "minhash-grouped")
+    # Crowded buckets may still form many pairs, so these are compared while they form.
+    crowded = stored(grouped.join(open_.select("bucket", "main"), "bucket").join(compared, "doc_id"), "minhash-crowded")
+    others = crowded.where("component <> main").select("bucket", F.struct("doc_id", *own, "component").alias("o"))
+    rest = (crowded.join(others, "bucket").where((F.col("component") != F.col("o.component")) & _alike("o", percent, miss))
+            .select(*ordered("doc_id", "o.doc_id")).distinct().join(tested, ["a", "b"], "left_anti"))
     joined = with_links(joined, links(rest)).withColumnRenamed("node", "class_id")
     return member.join(joined, "class_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "class_id").alias("component_id"))
 
