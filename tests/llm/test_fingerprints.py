@@ -36,3 +36,17 @@ def test_equal_and_empty_texts(spark):
     pairs = spark.createDataFrame([(got[a].drawn, got[b].drawn) for a, b in ((0, 1), (2, 3), (2, 5), (0, 5))], "a array<int>, b array<int>")
     assert [r[0] for r in pairs.select(fingerprints.likeness(F.col("a"), F.col("b"))).collect()] == [1, 1, 0, pytest.approx(0, abs=0.02)]
     assert fingerprints.fingerprints(texts.limit(0), "id").count() == 0
+
+
+def test_every_word_has_draws_of_its_own(spark):
+    words = [r.word for r in spark.range(20_000).select(F.concat(F.lit("w"), "id").alias("word")).where("pmod(xxhash64(word), 512) = 3").orderBy("word").limit(30).collect()]
+    rows = [(i, side, text) for i, (a, b) in enumerate(zip(words, words[1:], strict=False)) for side, text in ((0, a), (1, f"{a} {b} {b} {b}"))]
+    drawn = fingerprints.fingerprints(spark.createDataFrame(rows, "id int, side int, text string"), "id", "side")
+    sides = [drawn.where(F.col("side") == s).select("id", F.col("drawn").alias(f"d{s}")) for s in (0, 1)]
+    shares = [r[0] for r in sides[0].join(sides[1], "id").select(fingerprints.likeness(F.col("d0"), F.col("d1"))).collect()]
+    assert len(shares) == 29 and sum(shares) / len(shares) == pytest.approx(0.25, abs=0.04)
+
+
+def test_no_sample_stays_empty(spark):
+    texts = spark.range(3_000).select("id", F.concat(F.lit(" w"), "id", F.lit("\n")).alias("text"))
+    assert fingerprints.fingerprints(texts, "id").where(F.size("drawn") == fingerprints.SAMPLES).count() == 3_000

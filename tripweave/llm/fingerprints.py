@@ -2,13 +2,13 @@
 
 A text is a bag of words, each weighted by its count. Consistent weighted sampling draws one word for each of ``SAMPLES``
 samples: two texts draw the same with the chance of their generalised Jaccard similarity (the sum of the smaller weights
-over that of the larger ones). For a word of weight w and a sample with gamma variables r and c and a uniform b, the word
-bids ln c - r (t - b + 1) with t = floor(ln w / r + b), and the lowest bid wins. A word and its t make up what is drawn.
+over that of the larger ones). Each word has gamma variables r and c and a uniform b of its own for each sample, all taken
+from its hash. With weight w it bids ln c - r (t - b + 1) with t = floor(ln w / r + b), and the lowest bid wins. A word and its t
+make up what is drawn.
 
-The lowest bid of a text with n words is exponential with mean 1 / n. So bids over ``REACH`` / n are hardly ever needed (a sample
-stays empty with a chance of e^-16), and a table of draws, sorted by how low they can bid, hands each word only the few samples that it may win.
-Words share that table's ``CLASSES`` rows by their hash; those of one row are told apart by a further hash. This
-adds some 0.02 to the sampling error of 0.06.
+Two uniforms x and y give both r = -ln(x y) and b = -ln(y) / r, which are independent then. So a word of weight one bids ln(c x), and
+products alone tell that most bids are too high to win: the lowest one of a text with n words is over ln(``REACH`` / n) with a chance of
+e^-``REACH``, which is less than a double's rounding error. Only the other bids are worked out.
 
 All steps are built-in column functions. Words are runs of characters other than blanks, case kept. Null, empty and blank texts
 have an empty fingerprint; two of them are alike, and nothing else is like them. Equal texts have equal fingerprints.
@@ -16,33 +16,34 @@ have an empty fingerprint; two of them are alike, and nothing else is like them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripweave.llm.common import SPACES
 
 SAMPLES = 64
-CLASSES = 512
-REACH = 16.0
-LEVELS = (-30, 4)
+REACH = 37.0
 
 
-def _draws(spark: SparkSession, samples: int) -> DataFrame:
-    """``slot, sample, r, b, c`` for each class, weight (one or more) and level: the samples that may bid under e^level."""
-    def uniform(i: int) -> Column:
-        return (F.shiftrightunsigned(F.xxhash64("id", F.lit(i)), 11) + 0.5) * 2.0**-53
+def _uniforms(bits: str) -> tuple[Column, Column]:
+    """Two numbers between 0 and 1 from the halves of a hash."""
+    return tuple((half + 0.5) * 2.0**-32 for half in (F.shiftrightunsigned(bits, 32), F.col(bits).bitwiseAND(F.lit(2**32 - 1))))
 
-    drawn = spark.range(CLASSES * samples, numPartitions=1).select(
-        F.floor(F.col("id") / samples).alias("of"), (F.col("id") % samples).cast("int").alias("sample"), (-F.ln(uniform(1) * uniform(2))).alias("r"), uniform(3).alias("b"), F.ln(-F.ln(uniform(4) * uniform(5))).alias("c"))
-    lowest = F.array(F.struct(F.lit(0).alias("many"), (F.col("c") - F.col("r") * (1 - F.col("b"))).alias("bid")), F.struct(F.lit(1).alias("many"), (F.col("c") - F.col("r")).alias("bid")))
-    least, most = LEVELS
-    levels = F.sequence(F.greatest(F.lit(least), F.least(F.lit(most), F.ceil("lowest.bid"))).cast("int"), F.lit(most))
-    rows = drawn.withColumn("lowest", F.explode(lowest)).withColumn("level", F.explode(levels))
-    return rows.select(_slot(F.col("of"), F.col("lowest.many"), F.col("level")).alias("slot"), "sample", "r", "b", "c")
 
+def _bids(words: DataFrame, *ids: str, samples: int) -> DataFrame:
+    """``ids, sample, bid`` of all bids that may win, from each text's words as hash ``word``, weight ``n`` and the highest such bid ``most`` (as e^bid).
 
-def _slot(of: Column, many: Column, level: Column) -> Column:
-    return (of * 2 + many) * 64 + level - LEVELS[0]
+    The upper half of the number is the bid, the lower half a hash of what is drawn.
+    """
+    (x, y), (u, v) = _uniforms("one"), _uniforms("two")
+    once = F.col("n") == 1
+    # -ln z is at least 2 (1 - z) / (1 + z), and a higher weight lowers e^bid to y / n of that at weight one at most.
+    may_win = 2 * (1 - u * v) * x * F.when(once, 1.0).otherwise(y / F.col("n")) <= F.col("most") * (1 + u * v)
+    t = F.when(once, F.lit(0).cast("long")).otherwise(F.floor((F.ln(F.col("n").cast("double")) - F.ln(y)) / -F.ln(x * y)))
+    bid = F.ln(-F.ln(u * v) * x) + F.when(once, 0.0).otherwise(F.ln(x * y) * t)
+    drawn = words.select("*", F.explode(F.array(*[F.lit(i) for i in range(samples)])).alias("sample"))
+    hashed = drawn.select("*", F.xxhash64("word", "sample").alias("one"), F.xxhash64("sample", "word").alias("two")).where(may_win)
+    return hashed.select(*ids, "sample", (F.floor(bid * 2**24) * 2**32 + F.shiftrightunsigned(F.xxhash64("word", t, "sample"), 32)).alias("bid"))
 
 
 def fingerprints(texts: DataFrame, *ids: str, samples: int = SAMPLES) -> DataFrame:
@@ -55,13 +56,9 @@ def fingerprints(texts: DataFrame, *ids: str, samples: int = SAMPLES) -> DataFra
     sized = texts.select(*ids, F.explode(F.array(F.struct(text.alias("text"), F.size(F.split(text, SPACES)).alias("size")))).alias("held")).select(*ids, "held.*")
     spread = sized.select(*ids, "size", F.explode(F.split("text", SPACES)).alias("word")).where("word <> ''")
     weighted = spread.groupBy(*ids, "size", F.xxhash64("word").alias("word")).agg(F.count("*").alias("n"))
-    many = F.when(F.col("n") > 1, 1).otherwise(0)
-    level = F.ceil(F.log(F.lit(REACH)) - F.log(F.col("size").cast("double")) + F.log(F.col("n").cast("double")))
-    slot = _slot(F.pmod("word", F.lit(CLASSES)), many, F.least(F.greatest(level, F.lit(LEVELS[0])), F.lit(LEVELS[1])))
-    bids = weighted.select(*ids, "word", F.log(F.col("n").cast("double")).alias("w"), slot.alias("slot")).join(F.broadcast(_draws(texts.sparkSession, samples)), "slot")
-    timed = bids.select(*ids, "sample", "word", "r", "b", "c", F.floor(F.col("w") / F.col("r") + F.col("b")).alias("t"))
-    bid = F.floor((F.col("c") - F.col("r") * (F.col("t") - F.col("b") + 1)) * 2**24) * 2**32
-    best = timed.groupBy(*ids, "sample").agg(F.min(bid + F.shiftrightunsigned(F.xxhash64("word", "t", "sample"), 32)).alias("best"))
+    # Blanks at both ends of a text count as one word each in ``size``.
+    words = weighted.select(*ids, "word", "n", (REACH / F.greatest(F.lit(1), F.col("size") - 2)).alias("most"))
+    best = _bids(words, *ids, samples=samples).groupBy(*ids, "sample").agg(F.min("bid").alias("best"))
     return best.groupBy(*ids).agg(F.sort_array(F.collect_list(F.col("sample") * 65536 + F.col("best").bitwiseAND(F.lit(65535)).cast("int"))).alias("drawn"))
 
 
