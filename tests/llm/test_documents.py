@@ -272,6 +272,20 @@ def test_varied_sentences_are_found_as_by_comparing_all(spark):
     assert len(found & expected) >= 0.9 * len(expected) and len(found - expected) <= 0.02 * len(expected), (len(found & expected), len(expected), len(found - expected))
 
 
+def test_sentences_are_stored_without_lists_of_their_neighbours(spark, monkeypatch):
+    kept = {}
+
+    def stored(df, name):
+        kept[name] = df.columns
+        return common.stored(df, name)
+
+    monkeypatch.setattr(templates, "stored", stored)
+    rows = [(i, "We left. It rained. The river rose quickly in the cold dark night.") for i in range(3)]
+    got = {r.doc_id: r.text for r in templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {0: rows[0][1], 1: "", 2: ""}
+    assert not {"back", "on"} & set(kept["templates-sentences"]) and {"back", "on"} <= set(kept["templates-again"])
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(3)
     rows = [(i, sentence(rng, 60) + (" grumblefoo" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(400)]
