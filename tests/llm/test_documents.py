@@ -7,14 +7,16 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from array import array
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tripweave.llm import common, components, minhash, mixing, packing, quality, sharding, templates, toxicity
+from tripweave.llm import common, components, hashing, minhash, mixing, packing, quality, sharding, templates, toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -286,6 +288,16 @@ def test_sentences_are_stored_without_lists_of_their_neighbours(spark, monkeypat
     assert not {"back", "on"} & set(kept["templates-sentences"]) and {"back", "on"} <= set(kept["templates-again"])
 
 
+def test_hashing_many_texts_takes_little_memory():
+    texts = pa.array(["some words of a text " * 50] * 4000)
+    tracemalloc.start()
+    for _, some in hashing.chunks(texts):
+        hashing.word_hashes(some)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 25e6
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(3)
     rows = [(i, sentence(rng, 60) + (" grumblefoo" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(400)]
